@@ -227,3 +227,55 @@ def conversion_by_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversion_by_rate(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.conversion_by_rate(_base(spark, folder), _raw_contacts(spark, folder))
+
+
+# Streams ------------------------------------------------------------------------------------
+
+
+def searches_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich searches as a stream until caught up; return the enriched table so far."""
+    from staylens.streaming import enrich_searches_exactly_once
+
+    out = new_folder(spark, "searches_stream")
+    enrich_searches_exactly_once(
+        spark, table_path(folder, "searches"), out + "/table", out + "/progress", max_files_per_batch=1
+    )
+    return read_written(spark, out + "/table")
+
+
+def contacts_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich contacts as a stream until caught up; return the enriched table so far."""
+    from staylens.streaming import enrich_contacts_exactly_once
+
+    out = new_folder(spark, "contacts_stream")
+    enrich_contacts_exactly_once(
+        spark, table_path(folder, "contacts"), out + "/table", out + "/progress", max_files_per_batch=1
+    )
+    return read_written(spark, out + "/table")
+
+
+def country_search_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Count valid searches per country as a stream until caught up; return the counts."""
+    from staylens.streaming import latest_counts, run_country_counts
+
+    out = new_folder(spark, "country_counts_stream")
+    run_country_counts(
+        spark, table_path(folder, "searches"), read_countries(spark, folder), out + "/table", out + "/progress"
+    )
+    return latest_counts(spark, out + "/table")
+
+
+def orders_per_country_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Count order pairs per country from two streams until caught up; return the counts."""
+    from staylens.streaming import orders_so_far, run_orders_per_country
+
+    out = new_folder(spark, "orders_stream")
+    run_orders_per_country(
+        spark,
+        table_path(folder, "searches"),
+        table_path(folder, "contacts"),
+        read_countries(spark, folder),
+        out + "/table",
+        out + "/progress",
+    )
+    return orders_so_far(spark, out + "/table")

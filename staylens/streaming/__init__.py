@@ -8,10 +8,18 @@ from staylens.streaming.enrich import (
     enrich_contacts_exactly_once,
     enrich_searches_exactly_once,
     enriched_stream,
+    file_stream,
 )
+from staylens.streaming.counts import latest_counts, run_country_counts
+from staylens.streaming.orders import orders_so_far, run_orders_per_country
 
 __all__ = [
     "enrich_contacts_exactly_once",
     "enrich_searches_exactly_once",
     "enriched_stream",
+    "file_stream",
+    "latest_counts",
+    "orders_so_far",
+    "run_country_counts",
+    "run_orders_per_country",
 ]
