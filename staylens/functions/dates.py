@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_DAY = F.lit("1970-01-01").cast("date")
+
+def epoch_day() -> Column:
+    """The date 1970-01-01, from which day numbers count."""
+    return F.lit("1970-01-01").cast("date")
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +31,7 @@ def diff_days(start: Column | str, end: Column | str) -> Column:
 def minute_index(ts: Column | str) -> Column:
     """Whole minutes from 1970-01-01 00:00 to ``ts`` cut to its minute, as a bigint."""
     ts = _col(ts)
-    days = F.datediff(F.to_date(ts), _EPOCH_DAY).cast("long")
+    days = F.datediff(F.to_date(ts), epoch_day()).cast("long")
     return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
 
 

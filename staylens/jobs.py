@@ -279,3 +279,13 @@ def orders_per_country_stream(spark: SparkSession, folder: str) -> DataFrame:
         out + "/progress",
     )
     return orders_so_far(spark, out + "/table")
+
+
+# The whole analysis -------------------------------------------------------------------------
+
+
+def search_report_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every report from the raw tables, writing all of them; return the index of tables."""
+    from staylens.plans.suite import run_report_suite
+
+    return run_report_suite(spark, folder, new_folder(spark, "report_suite"))

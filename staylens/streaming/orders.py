@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from staylens.functions.dates import epoch_day
 from staylens.plans.prepare import enrich_searches, search_base
 from staylens.sources import CONTACTS_SCHEMA, SEARCHES_SCHEMA
 from staylens.streaming.enrich import file_stream
@@ -34,8 +35,6 @@ from staylens.streaming.enrich import file_stream
 # executors need only pandas and numpy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_EPOCH_DAY = F.lit("1970-01-01").cast("date")
-
 EVENT_SCHEMA = "id_user string, day int, country string, is_search boolean"
 STATE_SCHEMA = (
     "search_days array<int>, search_countries array<string>, search_counts array<long>, "
@@ -49,13 +48,13 @@ def order_events(searches_stream: DataFrame, contacts_stream: DataFrame, countri
     base = search_base(enrich_searches(searches_stream), countries)
     searches = base.select(
         "id_user",
-        F.datediff("ds", _EPOCH_DAY).alias("day"),
+        F.datediff("ds", epoch_day()).alias("day"),
         "country",
         F.lit(True).alias("is_search"),
     )
     contacts = contacts_stream.select(
         F.col("id_guest").alias("id_user"),
-        F.datediff(F.to_date("ts_contact_at"), _EPOCH_DAY).alias("day"),
+        F.datediff(F.to_date("ts_contact_at"), epoch_day()).alias("day"),
         F.lit(None).cast("string").alias("country"),
         F.lit(False).alias("is_search"),
     ).where(F.col("day").isNotNull() & F.col("id_user").isNotNull())
