@@ -9,6 +9,7 @@ most the report being computed, and each report reads only the base columns it n
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,7 +54,14 @@ REPORTS: dict[str, Report] = {
 }
 
 
-def run_report_suite(spark: SparkSession, source: str, dest: str) -> DataFrame:
+# Reports submitted at once. Each report is a small job over the written base; running a few
+# together keeps executors busy while the driver plans the next ones.
+CONCURRENT_REPORTS = 4
+
+
+def run_report_suite(
+    spark: SparkSession, source: str, dest: str, concurrent_reports: int = CONCURRENT_REPORTS
+) -> DataFrame:
     """Run the whole analysis on the tables in ``source``; write everything under ``dest``.
 
     ``dest`` must be a new folder. Returns one row per written table: ``report``, ``rows``
@@ -75,11 +83,15 @@ def run_report_suite(spark: SparkSession, source: str, dest: str) -> DataFrame:
     write_table(prepare.search_base(searches, read_countries(spark, source)), base_path, ["country"])
     base = read_written(spark, base_path)
 
-    written = [("searches_enriched", searches_path), ("contacts_enriched", contacts_path), ("searches_base", base_path)]
-    for name, report in REPORTS.items():
+    def write_report(name: str) -> tuple[str, str]:
         path = f"{dest}/reports/{name}"
-        write_table(report(searches, contacts, contacts_enriched, base), path)
-        written.append((name, path))
+        write_table(REPORTS[name](searches, contacts, contacts_enriched, base), path)
+        return name, path
+
+    written = [("searches_enriched", searches_path), ("contacts_enriched", contacts_path), ("searches_base", base_path)]
+    with ThreadPoolExecutor(max_workers=concurrent_reports) as pool:
+        written += list(pool.map(write_report, REPORTS))
+        counts = list(pool.map(lambda item: read_written(spark, item[1]).count(), written))
 
-    index = [(name, read_written(spark, path).count(), path) for name, path in written]
+    index = [(name, rows, path) for (name, path), rows in zip(written, counts)]
     return spark.createDataFrame(index, "report string, rows long, path string")

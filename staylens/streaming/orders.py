@@ -63,81 +63,91 @@ def order_events(searches_stream: DataFrame, contacts_stream: DataFrame, countri
 
 def _later_counts(days: np.ndarray, counts: np.ndarray, at: np.ndarray) -> np.ndarray:
     """For each day in ``at``: the total of ``counts`` whose day is on or after it."""
-    if len(days) == 0:
+    if len(days) == 0 or len(at) == 0:
         return np.zeros(len(at), dtype=np.int64)
     order = np.argsort(days, kind="stable")
-    sorted_days = days[order]
     suffix = np.concatenate([np.cumsum(counts[order][::-1])[::-1], [0]])
-    return suffix[np.searchsorted(sorted_days, at, side="left")]
+    return suffix[np.searchsorted(days[order], at, side="left")]
 
 
-def _sum_counts(parts: list[pd.DataFrame], keys: list[str]) -> pd.DataFrame:
-    """Counts per ``keys`` summed over ``parts``, as columns ``keys`` + ``size``."""
-    parts = [p for p in parts if len(p)]
-    if not parts:
-        return pd.DataFrame({**{k: [] for k in keys}, "size": np.array([], dtype=np.int64)})
-    return pd.concat(parts, ignore_index=True).groupby(keys, as_index=False, sort=False)["size"].sum()
+def _sum_by_day(days: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct days and the summed counts of each."""
+    if len(days) == 0:
+        return days.astype(np.int64), counts.astype(np.int64)
+    distinct, index = np.unique(days, return_inverse=True)
+    return distinct, np.bincount(index, weights=counts).astype(np.int64)
 
 
-def _pairs_by_country(searches: pd.DataFrame, contacts: pd.DataFrame) -> pd.DataFrame:
-    """Per country of ``searches``: searches times ``contacts`` on or after their day."""
-    later = _later_counts(
-        contacts["day"].to_numpy(dtype=np.int64),
-        contacts["size"].to_numpy(dtype=np.int64),
-        searches["day"].to_numpy(dtype=np.int64),
-    )
-    return pd.DataFrame(
-        {"country": searches["country"].to_numpy(), "n": searches["size"].to_numpy(dtype=np.int64) * later}
-    )
+def _sum_by_day_country(
+    days: np.ndarray, countries: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (day, country) pairs and the summed counts of each."""
+    if len(days) == 0:
+        return days.astype(np.int64), countries.astype(object), counts.astype(np.int64)
+    names, code = np.unique(countries.astype(str), return_inverse=True)
+    distinct, index = np.unique(days * len(names) + code, return_inverse=True)
+    summed = np.bincount(index, weights=counts).astype(np.int64)
+    return distinct // len(names), names[distinct % len(names)].astype(object), summed
 
 
 def _new_pairs(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
     """New order pairs of one user, given its new rows and its saved per-day counts."""
-    search_parts = []
-    contact_parts = []
+    s_days, s_countries, c_days = [], [], []
     for pdf in batches:
-        searches = pdf.loc[pdf["is_search"], ["day", "country"]]
-        contacts = pdf.loc[~pdf["is_search"], ["day"]]
-        if len(searches):
-            search_parts.append(searches.groupby(["day", "country"], as_index=False, sort=False).size())
-        if len(contacts):
-            contact_parts.append(contacts.groupby("day", as_index=False, sort=False).size())
-    new_searches = _sum_counts(search_parts, ["day", "country"])
-    new_contacts = _sum_counts(contact_parts, ["day"])
+        is_search = pdf["is_search"].to_numpy(dtype=bool)
+        days = pdf["day"].to_numpy(dtype=np.int64)
+        s_days.append(days[is_search])
+        s_countries.append(pdf["country"].to_numpy(dtype=object)[is_search])
+        c_days.append(days[~is_search])
+    new_s_days = np.concatenate(s_days)
+    new_s_countries = np.concatenate(s_countries)
+    new_c_days, new_c_counts = _sum_by_day(np.concatenate(c_days), np.ones(sum(map(len, c_days)), dtype=np.int64))
 
     if state.exists:
-        s_days, s_countries, s_counts, c_days, c_counts = state.get
-        old_searches = pd.DataFrame(
-            {"day": list(s_days), "country": list(s_countries), "size": np.asarray(s_counts, dtype=np.int64)}
-        )
-        old_contacts = pd.DataFrame({"day": list(c_days), "size": np.asarray(c_counts, dtype=np.int64)})
+        old = state.get
+        old_s_days = np.asarray(old[0], dtype=np.int64)
+        old_s_countries = np.asarray(old[1], dtype=object)
+        old_s_counts = np.asarray(old[2], dtype=np.int64)
+        old_c_days = np.asarray(old[3], dtype=np.int64)
+        old_c_counts = np.asarray(old[4], dtype=np.int64)
     else:
-        old_searches = _sum_counts([], ["day", "country"])
-        old_contacts = _sum_counts([], ["day"])
+        old_s_days = old_c_days = old_s_counts = old_c_counts = np.zeros(0, dtype=np.int64)
+        old_s_countries = np.zeros(0, dtype=object)
 
-    all_contacts = _sum_counts([old_contacts, new_contacts], ["day"])
-    all_searches = _sum_counts([old_searches, new_searches], ["day", "country"])
+    all_c_days, all_c_counts = _sum_by_day(
+        np.concatenate([old_c_days, new_c_days]), np.concatenate([old_c_counts, new_c_counts])
+    )
+    # New searches pair with every contact so far; old searches only with the new contacts.
+    contributions = np.concatenate(
+        [
+            _later_counts(all_c_days, all_c_counts, new_s_days),
+            old_s_counts * _later_counts(new_c_days, new_c_counts, old_s_days),
+        ]
+    )
+    countries = np.concatenate([new_s_countries, old_s_countries])
+
+    all_s_days, all_s_countries, all_s_counts = _sum_by_day_country(
+        np.concatenate([old_s_days, new_s_days]),
+        countries,
+        np.concatenate([old_s_counts, np.ones(len(new_s_days), dtype=np.int64)]),
+    )
     state.update(
         (
-            [int(d) for d in all_searches["day"]],
-            [str(c) for c in all_searches["country"]],
-            [int(n) for n in all_searches["size"]],
-            [int(d) for d in all_contacts["day"]],
-            [int(n) for n in all_contacts["size"]],
+            all_s_days.tolist(),
+            [str(c) for c in all_s_countries],
+            all_s_counts.tolist(),
+            all_c_days.tolist(),
+            all_c_counts.tolist(),
         )
     )
 
-    pieces = [_pairs_by_country(new_searches, all_contacts)]
-    if len(new_contacts):
-        pieces.append(_pairs_by_country(old_searches, new_contacts))
-    delta = pd.concat(pieces, ignore_index=True).groupby("country", sort=False)["n"].sum()
-    delta = delta[delta > 0]
-    if len(delta):
-        yield pd.DataFrame(
-            {"country": delta.index.astype(str), "new_orders": delta.to_numpy(dtype=np.int64)}
-        )
+    if len(contributions) and contributions.any():
+        names, index = np.unique(countries.astype(str), return_inverse=True)
+        sums = np.bincount(index, weights=contributions).astype(np.int64)
+        keep = sums > 0
+        yield pd.DataFrame({"country": names[keep], "new_orders": sums[keep]})
 
 
 def new_orders_stream(events: DataFrame) -> DataFrame:
