@@ -67,3 +67,41 @@ def search_base(enriched_searches: DataFrame, countries: DataFrame) -> DataFrame
     lookup = countries.select(F.col("code").alias("_code"), F.col("name").alias("country"))
     joined = join_lookup(valid, lookup, F.col("origin_country") == F.col("_code"))
     return joined.select(*ENRICHED_SEARCH_COLUMNS, "country")
+
+
+# Column of a pre-aggregated base holding how many searches each row stands for, and the
+# column holding the sum of their lead times.
+ROWS = "n_rows"
+LEAD_SUM = "lead_sum"
+
+
+def search_profile(base: DataFrame) -> DataFrame:
+    """The base counted per (country, nights, stay bucket, room type), with lead-time sums.
+
+    Every country-level report of questions 1 to 4 gives the same answer on this profile as on
+    the base itself, so a run of many reports scans the base once, in one partially aggregated
+    shuffle, and then works on a table whose size does not grow with the number of searches.
+    """
+    return base.groupBy("country", "n_nights", "months_to_rent", "filter_room_types_corrected").agg(
+        F.count(F.lit(1)).alias(ROWS), F.sum("estimated_time").alias(LEAD_SUM)
+    )
+
+
+def row_weight(df: DataFrame) -> Column:
+    """How many searches a row stands for: ``n_rows`` on a profile, 1 on the base."""
+    return F.col(ROWS) if ROWS in df.columns else F.lit(1)
+
+
+def lead_total(df: DataFrame) -> Column:
+    """The lead time a row contributes to a sum: ``lead_sum`` on a profile, else its own."""
+    return F.col(LEAD_SUM) if LEAD_SUM in df.columns else F.col("estimated_time")
+
+
+def nights_total(df: DataFrame) -> Column:
+    """The nights a row contributes to a sum of nights."""
+    return F.col("n_nights") * row_weight(df)
+
+
+def nights_known(df: DataFrame) -> Column:
+    """The searches with known nights a row stands for (0 when its nights are null)."""
+    return F.when(F.col("n_nights").isNotNull(), row_weight(df)).otherwise(F.lit(0))

@@ -1,9 +1,11 @@
 """The whole analysis from raw tables, written to one folder.
 
 Steps: enrich searches and contacts (exactly-once writes), build the base once from the
-enriched searches and write it, then compute every report from the written tables and write
-each under ``reports/<name>``. Writing the base cuts its lineage, so a lost executor costs at
-most the report being computed, and each report reads only the base columns it needs.
+enriched searches and write it, count the base once into a small profile per (country, nights,
+stay bucket, room type) and write it, then compute every report and write each under
+``reports/<name>``. The country-level reports of questions 1 to 4 read the profile, so the base
+is scanned once for all of them; listings, sketches and conversion read the base. Writing each
+step cuts its lineage, so a lost executor costs at most the step in flight.
 """
 
 from __future__ import annotations
@@ -17,40 +19,40 @@ from staylens.plans import conversion, demand, prepare, profiling, room_types, s
 from staylens.sources import read_contacts, read_countries, read_written, table_path, write_table
 from staylens.streaming import enrich_contacts_exactly_once, enrich_searches_exactly_once
 
-Report = Callable[[DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
+Report = Callable[[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
 
 # Every report of the analysis, as a function of (enriched searches, raw contacts, enriched
-# contacts, base), in the order of the questions they answer.
+# contacts, base, profile of the base), in the order of the questions they answer.
 REPORTS: dict[str, Report] = {
-    "searches_duplicates": lambda s, c, ce, b: profiling.searches_duplicates(s),
-    "searches_count": lambda s, c, ce, b: profiling.searches_count(s),
-    "searches_valid_count": lambda s, c, ce, b: profiling.searches_valid_count(s),
-    "searches_with_country": lambda s, c, ce, b: profiling.searches_with_country(b),
-    "contacts_duplicates": lambda s, c, ce, b: profiling.contacts_duplicates(ce),
-    "contacts_count": lambda s, c, ce, b: profiling.contacts_count(c),
-    "country_search_summary": lambda s, c, ce, b: demand.country_search_summary(b),
-    "country_search_share": lambda s, c, ce, b: demand.country_search_share(b),
-    "lead_time_by_country": lambda s, c, ce, b: demand.lead_time_by_country(b),
-    "lead_time_all_countries": lambda s, c, ce, b: demand.lead_time_all_countries(b),
-    "lead_time_quantiles_approx": lambda s, c, ce, b: demand.lead_time_quantiles_approx(b),
-    "searchers_per_country_approx": lambda s, c, ce, b: demand.searchers_per_country_approx(b),
-    "room_type_ranking": lambda s, c, ce, b: room_types.room_type_ranking(b),
-    "room_type_mix": lambda s, c, ce, b: room_types.room_type_mix(b),
-    "room_type_mix_all": lambda s, c, ce, b: room_types.room_type_mix_all(b),
-    "nights_range": lambda s, c, ce, b: stays.nights_range(b),
-    "stay_buckets_all": lambda s, c, ce, b: stays.stay_buckets_all(b),
-    "nights_stats_focus": lambda s, c, ce, b: stays.nights_stats_focus(b),
-    "nights_stats_all": lambda s, c, ce, b: stays.nights_stats_all(b),
-    "nights_mean_rest": lambda s, c, ce, b: stays.nights_mean_rest(b),
-    "nights_mean_focus_pooled": lambda s, c, ce, b: stays.nights_mean_focus_pooled(b),
-    "nights_short_stay": lambda s, c, ce, b: stays.nights_short_stay(b),
-    "nights_medium_stay": lambda s, c, ce, b: stays.nights_medium_stay(b),
-    "nights_long_stay": lambda s, c, ce, b: stays.nights_long_stay(b),
-    "search_contact_rows": lambda s, c, ce, b: conversion.search_contact_rows(b, c),
-    "search_contact_pairs": lambda s, c, ce, b: conversion.search_contact_pairs(b, c),
-    "orders_per_country": lambda s, c, ce, b: conversion.orders_per_country(b, c),
-    "conversion_by_volume": lambda s, c, ce, b: conversion.conversion_by_volume(b, c),
-    "conversion_by_rate": lambda s, c, ce, b: conversion.conversion_by_rate(b, c),
+    "searches_duplicates": lambda s, c, ce, b, p: profiling.searches_duplicates(s),
+    "searches_count": lambda s, c, ce, b, p: profiling.searches_count(s),
+    "searches_valid_count": lambda s, c, ce, b, p: profiling.searches_valid_count(s),
+    "searches_with_country": lambda s, c, ce, b, p: profiling.searches_with_country(b),
+    "contacts_duplicates": lambda s, c, ce, b, p: profiling.contacts_duplicates(ce),
+    "contacts_count": lambda s, c, ce, b, p: profiling.contacts_count(c),
+    "country_search_summary": lambda s, c, ce, b, p: demand.country_search_summary(p),
+    "country_search_share": lambda s, c, ce, b, p: demand.country_search_share(p),
+    "lead_time_by_country": lambda s, c, ce, b, p: demand.lead_time_by_country(p),
+    "lead_time_all_countries": lambda s, c, ce, b, p: demand.lead_time_all_countries(p),
+    "lead_time_quantiles_approx": lambda s, c, ce, b, p: demand.lead_time_quantiles_approx(b),
+    "searchers_per_country_approx": lambda s, c, ce, b, p: demand.searchers_per_country_approx(b),
+    "room_type_ranking": lambda s, c, ce, b, p: room_types.room_type_ranking(p),
+    "room_type_mix": lambda s, c, ce, b, p: room_types.room_type_mix(p),
+    "room_type_mix_all": lambda s, c, ce, b, p: room_types.room_type_mix_all(p),
+    "nights_range": lambda s, c, ce, b, p: stays.nights_range(p),
+    "stay_buckets_all": lambda s, c, ce, b, p: stays.stay_buckets_all(p),
+    "nights_stats_focus": lambda s, c, ce, b, p: stays.nights_stats_focus(p),
+    "nights_stats_all": lambda s, c, ce, b, p: stays.nights_stats_all(p),
+    "nights_mean_rest": lambda s, c, ce, b, p: stays.nights_mean_rest(p),
+    "nights_mean_focus_pooled": lambda s, c, ce, b, p: stays.nights_mean_focus_pooled(p),
+    "nights_short_stay": lambda s, c, ce, b, p: stays.nights_short_stay(p),
+    "nights_medium_stay": lambda s, c, ce, b, p: stays.nights_medium_stay(p),
+    "nights_long_stay": lambda s, c, ce, b, p: stays.nights_long_stay(p),
+    "search_contact_rows": lambda s, c, ce, b, p: conversion.search_contact_rows(b, c),
+    "search_contact_pairs": lambda s, c, ce, b, p: conversion.search_contact_pairs(b, c),
+    "orders_per_country": lambda s, c, ce, b, p: conversion.orders_per_country(b, c),
+    "conversion_by_volume": lambda s, c, ce, b, p: conversion.conversion_by_volume(b, c),
+    "conversion_by_rate": lambda s, c, ce, b, p: conversion.conversion_by_rate(b, c),
 }
 
 
@@ -82,13 +84,21 @@ def run_report_suite(
     base_path = f"{dest}/base"
     write_table(prepare.search_base(searches, read_countries(spark, source)), base_path, ["country"])
     base = read_written(spark, base_path)
+    profile_path = f"{dest}/base_profile"
+    write_table(prepare.search_profile(base), profile_path)
+    profile = read_written(spark, profile_path)
 
     def write_report(name: str) -> tuple[str, str]:
         path = f"{dest}/reports/{name}"
-        write_table(REPORTS[name](searches, contacts, contacts_enriched, base), path)
+        write_table(REPORTS[name](searches, contacts, contacts_enriched, base, profile), path)
         return name, path
 
-    written = [("searches_enriched", searches_path), ("contacts_enriched", contacts_path), ("searches_base", base_path)]
+    written = [
+        ("searches_enriched", searches_path),
+        ("contacts_enriched", contacts_path),
+        ("searches_base", base_path),
+        ("base_profile", profile_path),
+    ]
     with ThreadPoolExecutor(max_workers=concurrent_reports) as pool:
         written += list(pool.map(write_report, REPORTS))
         counts = list(pool.map(lambda item: read_written(spark, item[1]).count(), written))

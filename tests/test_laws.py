@@ -102,3 +102,24 @@ def test_results_do_not_depend_on_partitioning_or_zone(spark, folder, tables):
         spark.conf.set("spark.sql.shuffle.partitions", old_parts)
     assert before == after
     assert minutes == minutes_after
+
+
+def test_profile_gives_the_same_reports_as_the_base(tables):
+    *_, base, _ = tables
+    profile = prepare.search_profile(base)
+    reports = [
+        demand.country_search_summary, demand.country_search_share, demand.searches_per_country,
+        demand.lead_time_by_country, demand.lead_time_all_countries,
+        room_types.room_type_ranking, room_types.room_type_mix, room_types.room_type_mix_all,
+        stays.nights_range, stays.stay_buckets_focus, stays.stay_buckets_rest, stays.stay_buckets_all,
+        stays.nights_stats_focus, stays.nights_stats_all, stays.nights_mean_rest,
+        stays.nights_mean_focus_pooled, stays.nights_short_stay, stays.nights_medium_stay,
+        stays.nights_long_stay,
+    ]
+    for report in reports:
+        from_base = report(base)
+        from_profile = report(profile)
+        assert from_base.schema == from_profile.schema, report.__name__
+        rows_base = sorted(map(tuple, from_base.collect()), key=repr)
+        rows_profile = sorted(map(tuple, from_profile.collect()), key=repr)
+        assert rows_base == rows_profile, report.__name__
