@@ -289,3 +289,14 @@ def search_report_suite(spark: SparkSession, folder: str) -> DataFrame:
     from staylens.plans.suite import run_report_suite
 
     return run_report_suite(spark, folder, new_folder(spark, "report_suite"))
+
+
+# Pricing follow-ups -------------------------------------------------------------------------
+
+
+def conversion_by_stay_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    return conversion.conversion_by_stay_bucket(_base(spark, folder), _raw_contacts(spark, folder))
+
+
+def contacts_without_search(spark: SparkSession, folder: str) -> DataFrame:
+    return conversion.contacts_without_search(read_searches(spark, folder), _raw_contacts(spark, folder))

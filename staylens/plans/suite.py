@@ -53,6 +53,8 @@ REPORTS: dict[str, Report] = {
     "orders_per_country": lambda s, c, ce, b, p: conversion.orders_per_country(b, c),
     "conversion_by_volume": lambda s, c, ce, b, p: conversion.conversion_by_volume(b, c),
     "conversion_by_rate": lambda s, c, ce, b, p: conversion.conversion_by_rate(b, c),
+    "conversion_by_stay_bucket": lambda s, c, ce, b, p: conversion.conversion_by_stay_bucket(b, c),
+    "contacts_without_search": lambda s, c, ce, b, p: conversion.contacts_without_search(s, c),
 }
 
 

@@ -99,6 +99,19 @@ def test_conversion(tables):
     assert [tuple(r) for r in conversion.conversion_by_rate(base, contacts).collect()] == expected[::-1]
 
 
+def test_pricing_follow_ups(tables):
+    searches, contacts, enriched, base = tables
+    # Only guest z inquires without any search: one of seven inquiries.
+    assert tuple(conversion.contacts_without_search(searches, contacts).first()) == (1, 1, 14.29)
+    by_bucket = {(r.country, r.months_to_rent): (r.num_searches, r.num_orders, r.order_pct)
+                 for r in conversion.conversion_by_stay_bucket(base, contacts).collect()}
+    # US bucket 1: a's two searches of day 10 pair with both of a's contacts, b's none.
+    assert by_bucket[(US, 1)] == (3, 4, 133.0)
+    assert by_bucket[(US, 13)] == (1, 0, 0.0)
+    assert by_bucket[(IN, 13)] == (1, 3, 300.0)
+    assert sum(v[1] for v in by_bucket.values()) == 7
+
+
 def test_others_row_worked_by_hand(spark):
     # One country with counts E 3, null 2, P 1, S 1: the two lower types fold into Others.
     rows = [("United States", t) for t, n in ((E, 3), (None, 2), (P, 1), (S, 1)) for _ in range(n)]
