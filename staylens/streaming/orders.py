@@ -130,7 +130,7 @@ def _new_pairs(
 
     all_s_days, all_s_countries, all_s_counts = _sum_by_day_country(
         np.concatenate([old_s_days, new_s_days]),
-        countries,
+        np.concatenate([old_s_countries, new_s_countries]),
         np.concatenate([old_s_counts, np.ones(len(new_s_days), dtype=np.int64)]),
     )
     state.update(

@@ -90,3 +90,58 @@ def test_stream_jobs_equal_batch_jobs(spark, arriving):
     streamed = jobs.contacts_stream_enrich(spark, folder)
     batch = jobs.contacts_enrich(spark, folder)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+class _HeldState:
+    """Stands in for a group's saved state between calls of the per-user function."""
+
+    def __init__(self):
+        self.value = None
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = tuple(value)
+
+
+def test_per_user_state_matches_brute_force_over_many_batches():
+    import random
+
+    import pandas as pd
+
+    from staylens.streaming.orders import _new_pairs
+
+    rng = random.Random(3)
+    for _ in range(300):
+        # (day number, search country, is a search) rows of one user, split into batches.
+        rows = [(rng.randint(0, 6), rng.choice("ABC"), rng.random() < 0.6) for _ in range(rng.randint(1, 25))]
+        cuts = sorted(rng.sample(range(len(rows) + 1), min(3, len(rows) + 1)))
+        state, streamed = _HeldState(), {}
+        for lo, hi in zip([0] + cuts, cuts + [len(rows)]):
+            batch = rows[lo:hi]
+            if not batch:
+                continue
+            pdf = pd.DataFrame(
+                {
+                    "id_user": "u",
+                    "day": [r[0] for r in batch],
+                    "country": [r[1] if r[2] else None for r in batch],
+                    "is_search": [r[2] for r in batch],
+                }
+            )
+            for out in _new_pairs(("u",), iter([pdf]), state):
+                for country, n in zip(out["country"], out["new_orders"]):
+                    streamed[country] = streamed.get(country, 0) + int(n)
+        expected = {}
+        for d, country, is_search in rows:
+            if is_search:
+                later = sum(1 for d2, _, s2 in rows if not s2 and d2 >= d)
+                if later:
+                    expected[country] = expected.get(country, 0) + later
+        assert streamed == expected
