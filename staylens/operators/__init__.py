@@ -11,13 +11,14 @@ from staylens.operators.duplicates import duplicate_rows
 from staylens.operators.ranking import dense_rank_within, fold_lower_ranks, top_ranks
 from staylens.operators.totals import over_all_groups
 from staylens.operators.pairs import count_later_pairs
-from staylens.operators.skew import salted_join
+from staylens.operators.skew import hot_keys, salted_join
 
 __all__ = [
     "count_later_pairs",
     "dense_rank_within",
     "duplicate_rows",
     "fold_lower_ranks",
+    "hot_keys",
     "join_lookup",
     "over_all_groups",
     "salted_join",

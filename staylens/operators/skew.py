@@ -12,6 +12,24 @@ HOT_SHARE = 1.0 / 2000
 MAX_SPLITS = 512
 
 
+def hot_keys(
+    df: DataFrame, keys: list[str], hot_share: float = HOT_SHARE, max_splits: int = MAX_SPLITS
+) -> DataFrame:
+    """Keys holding at least ``hot_share`` of ``df``'s rows, with how many tasks to split each into.
+
+    Rows are counted per key with a partial aggregation, and one small job sums them. At most
+    ``1 / hot_share`` keys can qualify, so the result is safe to broadcast. A key gets
+    ``ceil(rows / threshold)`` splits, capped at ``max_splits``; only keys with two or more
+    splits are returned.
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    total = per_key.agg(F.sum("_rows")).first()[0] or 0
+    threshold = max(1, int(total * hot_share))
+    splits = F.least(F.ceil(F.col("_rows") / F.lit(threshold)), F.lit(max_splits)).cast("int")
+    hot = per_key.where(F.col("_rows") >= threshold).select(*keys, splits.alias("_splits"))
+    return hot.where(F.col("_splits") > 1)
+
+
 def salted_join(
     big: DataFrame,
     other: DataFrame,
@@ -31,13 +49,9 @@ def salted_join(
     ``condition`` may refer to columns of both sides by name; the two sides must share no
     column names other than ``keys``.
     """
-    per_key = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = per_key.agg(F.sum("_rows")).first()[0] or 0
-    threshold = max(1, int(total * hot_share))
-    splits = F.least(F.ceil(F.col("_rows") / F.lit(threshold)), F.lit(max_splits)).cast("int")
-    hot = per_key.where(F.col("_rows") >= threshold).select(*keys, splits.alias("_splits"))
-    hot = F.broadcast(hot.where(F.col("_splits") > 1))
-
+    # At most 1 / hot_share rows by construction: gathered once and broadcast to both sides.
+    found = hot_keys(big, keys, hot_share, max_splits)
+    hot = F.broadcast(big.sparkSession.createDataFrame(found.collect(), found.schema))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     salt = (
         F.when(F.col("_splits").isNull(), F.lit(0))

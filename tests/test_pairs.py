@@ -51,3 +51,44 @@ def test_salted_join_equals_plain_join(spark):
     cols = ["id_user", "ds", "grp", "i", "cday", "j"]
     assert Counter(map(tuple, salted.select(cols).collect())) == Counter(map(tuple, plain.select(cols).collect()))
     assert salted.count() == sum(brute_force(left, right).values())
+
+
+def test_heavy_user_with_a_third_of_rows(spark):
+    """One searcher holds a third of the searches and sends many inquiries; every count stays exact."""
+    import duckdb
+
+    from staylens.operators import hot_keys
+    from staylens.plans import conversion
+
+    rng = random.Random(5)
+    countries = ["United States", "Ireland", "France", "Japan"]
+    base_rows = []
+    for i in range(900):
+        user = "heavy" if i % 3 == 0 else f"u{rng.randint(0, 150)}"
+        base_rows.append((user, dt.date(2025, 1, rng.randint(1, 28)), rng.choice(countries)))
+    contact_rows = []
+    for i in range(300):
+        user = "heavy" if i % 4 == 0 else f"u{rng.randint(0, 200)}"
+        ts = dt.datetime(2025, 1, rng.randint(1, 28), rng.randint(0, 23), rng.randint(0, 59))
+        contact_rows.append((user, f"h{i % 7}", f"l{i % 11}", ts))
+    base = spark.createDataFrame(base_rows, "id_user string, ds date, country string")
+    contacts = spark.createDataFrame(contact_rows, "id_guest string, id_host string, id_listing string, ts_contact_at timestamp_ntz")
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE b (id_user VARCHAR, ds DATE, country VARCHAR)")
+    con.executemany("INSERT INTO b VALUES (?, ?, ?)", base_rows)
+    con.execute("CREATE TABLE c (id_guest VARCHAR, id_host VARCHAR, id_listing VARCHAR, ts_contact_at TIMESTAMP)")
+    con.executemany("INSERT INTO c VALUES (?, ?, ?, ?)", contact_rows)
+    pairs_sql = "FROM b JOIN c ON b.id_user = c.id_guest WHERE CAST(c.ts_contact_at AS DATE) >= b.ds"
+    expected_total = con.sql(f"SELECT COUNT(*) {pairs_sql}").fetchall()[0][0]
+    expected_by_country = dict(con.sql(f"SELECT country, COUNT(*) {pairs_sql} GROUP BY country").fetchall())
+
+    assert conversion.search_contact_pairs(base, contacts).first()[0] == expected_total
+    got = {r.country: r.num_orders for r in conversion.orders_per_country(base, contacts).collect()}
+    assert got == expected_by_country
+
+    hot = {r.id_user: r._splits for r in hot_keys(base, ["id_user"], hot_share=0.01).collect()}
+    assert hot.get("heavy", 0) > 1
+    listed = conversion.search_contact_pair_list(base, contacts)
+    assert listed.count() == expected_total
+    assert listed.where("days_after < 0").count() == 0
