@@ -14,7 +14,7 @@ from staylens.sources import (
 )
 
 
-def enrich_searches(searches: DataFrame) -> DataFrame:
+def enrich_searches(searches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Searches with four derived columns, every row kept and the 13 stored columns unchanged.
 
     - ``estimated_time``: lead time, days from ``ds`` to ``ds_checkin`` (signed)
@@ -23,7 +23,8 @@ def enrich_searches(searches: DataFrame) -> DataFrame:
     - ``months_to_rent``: 30-night stay bucket of ``n_nights`` (see ``stay_bucket``)
 
     Each difference is null when a date it uses is null. The derived values depend only on the
-    stored columns, so enriching an enriched table gives the same values.
+    stored columns, so enriching an enriched table gives the same values. ``carry`` names
+    further columns to keep after the derived ones.
     """
     stored = [F.col(c) for c in SEARCHES_SCHEMA.fieldNames()]
     return searches.select(
@@ -32,21 +33,24 @@ def enrich_searches(searches: DataFrame) -> DataFrame:
         diff_days("ds", "ds_checkout").alias("checkout_minus_ds"),
         diff_days("ds_checkin", "ds_checkout").alias("checkout_minus_checkin"),
         stay_bucket("n_nights").alias("months_to_rent"),
+        *carry,
     )
 
 
-def enrich_contacts(contacts: DataFrame) -> DataFrame:
+def enrich_contacts(contacts: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Contacts with ``minutes_to_reply`` and ``days_to_checkin``, every row kept.
 
     ``minutes_to_reply`` counts minute boundaries from contact to reply (negative when the
     reply is earlier, null without a reply); ``days_to_checkin`` is ``ds_checkin`` minus the
-    contact's calendar day. Neither depends on the session time zone.
+    contact's calendar day. Neither depends on the session time zone. ``carry`` names further
+    columns to keep after the derived ones.
     """
     stored = [F.col(c) for c in CONTACTS_SCHEMA.fieldNames()]
     return contacts.select(
         *stored,
         diff_minutes("ts_contact_at", "ts_reply_at").alias("minutes_to_reply"),
         diff_days("ts_contact_at", "ds_checkin").alias("days_to_checkin"),
+        *carry,
     )
 
 
