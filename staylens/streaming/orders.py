@@ -93,17 +93,30 @@ def _sum_by_day_country(
 def _new_pairs(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """New order pairs of one user, given its new rows and its saved per-day counts."""
-    s_days, s_countries, c_days = [], [], []
+    """New order pairs of one user, given its new rows and its saved per-day counts.
+
+    Spark hands a large group over in chunks; each chunk is folded into per-day counts at once,
+    so memory stays bounded by the user's distinct days and countries, not its rows.
+    """
+    new_s_days = np.zeros(0, dtype=np.int64)
+    new_s_countries = np.zeros(0, dtype=object)
+    new_s_counts = np.zeros(0, dtype=np.int64)
+    new_c_days = np.zeros(0, dtype=np.int64)
+    new_c_counts = np.zeros(0, dtype=np.int64)
     for pdf in batches:
         is_search = pdf["is_search"].to_numpy(dtype=bool)
         days = pdf["day"].to_numpy(dtype=np.int64)
-        s_days.append(days[is_search])
-        s_countries.append(pdf["country"].to_numpy(dtype=object)[is_search])
-        c_days.append(days[~is_search])
-    new_s_days = np.concatenate(s_days)
-    new_s_countries = np.concatenate(s_countries)
-    new_c_days, new_c_counts = _sum_by_day(np.concatenate(c_days), np.ones(sum(map(len, c_days)), dtype=np.int64))
+        countries = pdf["country"].to_numpy(dtype=object)[is_search]
+        new_s_days, new_s_countries, new_s_counts = _sum_by_day_country(
+            np.concatenate([new_s_days, days[is_search]]),
+            np.concatenate([new_s_countries, countries]),
+            np.concatenate([new_s_counts, np.ones(len(countries), dtype=np.int64)]),
+        )
+        contact_days = days[~is_search]
+        new_c_days, new_c_counts = _sum_by_day(
+            np.concatenate([new_c_days, contact_days]),
+            np.concatenate([new_c_counts, np.ones(len(contact_days), dtype=np.int64)]),
+        )
 
     if state.exists:
         old = state.get
@@ -122,7 +135,7 @@ def _new_pairs(
     # New searches pair with every contact so far; old searches only with the new contacts.
     contributions = np.concatenate(
         [
-            _later_counts(all_c_days, all_c_counts, new_s_days),
+            new_s_counts * _later_counts(all_c_days, all_c_counts, new_s_days),
             old_s_counts * _later_counts(new_c_days, new_c_counts, old_s_days),
         ]
     )
@@ -131,7 +144,7 @@ def _new_pairs(
     all_s_days, all_s_countries, all_s_counts = _sum_by_day_country(
         np.concatenate([old_s_days, new_s_days]),
         np.concatenate([old_s_countries, new_s_countries]),
-        np.concatenate([old_s_counts, np.ones(len(new_s_days), dtype=np.int64)]),
+        np.concatenate([old_s_counts, new_s_counts]),
     )
     state.update(
         (

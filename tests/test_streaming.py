@@ -135,7 +135,8 @@ def test_per_user_state_matches_brute_force_over_many_batches():
                     "is_search": [r[2] for r in batch],
                 }
             )
-            for out in _new_pairs(("u",), iter([pdf]), state):
+            half = rng.randint(0, len(pdf))
+            for out in _new_pairs(("u",), iter([pdf.iloc[:half], pdf.iloc[half:]]), state):
                 for country, n in zip(out["country"], out["new_orders"]):
                     streamed[country] = streamed.get(country, 0) + int(n)
         expected = {}
