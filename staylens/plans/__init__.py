@@ -2,7 +2,7 @@
 
 ``prepare`` enriches the two fact tables and builds the *base*: valid searches (lead time of
 zero days or more) with a known country. The other modules take the base (and contacts) and
-return small per-country results. ``reference_sql`` returns the plain SQL statement of a report,
+return small per-country results. ``report_sql`` returns the plain SQL statement of a report,
 kept beside its code as ``<name>.sql``, for checking a report against another engine.
 """
 
@@ -11,12 +11,12 @@ from importlib import resources
 FOCUS_COUNTRIES = ("United States", "Ireland", "United Kingdom", "France")
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The plain SQL of report ``name`` over tables ``searches``, ``contacts``, ``countries``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def report_sql_names() -> list[str]:
     """Names of all reports that have a plain SQL statement."""
     return sorted(
         p.name[: -len(".sql")]

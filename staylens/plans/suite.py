@@ -59,7 +59,7 @@ REPORTS: dict[str, Report] = {
 
 
 # Reports submitted at once. Each report is a small job over the written base; running a few
-# together keeps executors busy while the driver plans the next ones.
+# together keeps executors busy while Spark's driver plans the next ones.
 CONCURRENT_REPORTS = 4
 
 

@@ -12,11 +12,11 @@ from collections import Counter
 import pytest
 
 from staylens import jobs
-from staylens.plans import reference_sql, reference_sql_names
+from staylens.plans import report_sql, report_sql_names
 
 from conftest import duck_rows
 
-NAMES = reference_sql_names()
+NAMES = report_sql_names()
 
 
 def as_bag(rows):
@@ -28,7 +28,7 @@ def as_bag(rows):
 def test_job_matches_sql(spark, data_root, folder_name, name):
     folder = f"{data_root}/{folder_name}"
     df = getattr(jobs, name)(spark, folder)
-    columns, expected = duck_rows(folder, reference_sql(name))
+    columns, expected = duck_rows(folder, report_sql(name))
     assert df.columns == columns
     assert as_bag(df.collect()) == as_bag(expected)
 
