@@ -2,7 +2,12 @@
 
 The jobs do not depend on these settings for their answers; the settings only help large runs:
 adaptive execution re-plans joins and partition counts from runtime sizes and splits skewed
-join partitions, and the session time zone is pinned (the jobs are zone-independent anyway).
+join partitions; streaming state lives in RocksDB on local disk rather than in executor memory,
+which the per-user pair state needs once it holds years of users; and the session time zone is
+pinned (the jobs are zone-independent anyway).
+
+A stream fixes its number of state partitions at its first start (from
+``spark.sql.shuffle.partitions``); set that to the cluster's scale before starting one.
 """
 
 from __future__ import annotations
@@ -13,6 +18,9 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from staylens.plans.prepare import enrich_searches, search_base
 from staylens.sources import SEARCHES_SCHEMA
-from staylens.streaming.enrich import file_stream
+from staylens.streaming.enrich import FILES_PER_BATCH, file_stream
 
 
 def country_counts_stream(searches_stream: DataFrame, countries: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def run_country_counts(
     dest: str,
     checkpoint: str,
     until_caught_up: bool = True,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep ``dest`` current with per-country counts of searches arriving at ``searches_source``."""
     stream = file_stream(spark, searches_source, SEARCHES_SCHEMA, max_files_per_batch)

@@ -29,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from staylens.functions.dates import epoch_day
 from staylens.plans.prepare import enrich_searches, search_base
 from staylens.sources import CONTACTS_SCHEMA, SEARCHES_SCHEMA
-from staylens.streaming.enrich import file_stream
+from staylens.streaming.enrich import FILES_PER_BATCH, file_stream
 
 # The per-user function runs in Python workers; shipping this module's code with it means
 # executors need only pandas and numpy, not this package.
@@ -188,7 +188,7 @@ def run_orders_per_country(
     dest: str,
     checkpoint: str,
     until_caught_up: bool = True,
-    max_files_per_batch: int | None = None,
+    max_files_per_batch: int | None = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep ``dest`` current with new order pairs as searches and contacts arrive."""
     searches = file_stream(spark, searches_source, SEARCHES_SCHEMA, max_files_per_batch)
