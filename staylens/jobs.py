@@ -300,3 +300,9 @@ def conversion_by_stay_bucket(spark: SparkSession, folder: str) -> DataFrame:
 
 def contacts_without_search(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.contacts_without_search(read_searches(spark, folder), _raw_contacts(spark, folder))
+
+
+def reply_time_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.replies import reply_time_by_month as by_month
+
+    return by_month(_contacts(spark, folder))

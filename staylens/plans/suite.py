@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.plans import conversion, demand, prepare, profiling, room_types, stays
+from staylens.plans import conversion, demand, prepare, profiling, replies, room_types, stays
 from staylens.sources import read_contacts, read_countries, read_written, table_path, write_table
 from staylens.streaming import enrich_contacts_exactly_once, enrich_searches_exactly_once
 
@@ -30,6 +30,7 @@ REPORTS: dict[str, Report] = {
     "searches_with_country": lambda s, c, ce, b, p: profiling.searches_with_country(b),
     "contacts_duplicates": lambda s, c, ce, b, p: profiling.contacts_duplicates(ce),
     "contacts_count": lambda s, c, ce, b, p: profiling.contacts_count(c),
+    "reply_time_by_month": lambda s, c, ce, b, p: replies.reply_time_by_month(ce),
     "country_search_summary": lambda s, c, ce, b, p: demand.country_search_summary(p),
     "country_search_share": lambda s, c, ce, b, p: demand.country_search_share(p),
     "lead_time_by_country": lambda s, c, ce, b, p: demand.lead_time_by_country(p),
