@@ -2,9 +2,10 @@
 
 Steps: enrich searches and contacts (exactly-once writes), build the base once from the
 enriched searches and write it, count the base once into a small profile per (country, nights,
-stay bucket, room type) and write it, then compute every report and write each under
-``reports/<name>``. The country-level reports of questions 1 to 4 read the profile, so the base
-is scanned once for all of them; listings, sketches and conversion read the base. Writing each
+stay bucket, room type) and write it, count searches and order pairs once per (country, stay
+bucket) and write that, then compute every report and write each under ``reports/<name>``. The
+country-level reports of questions 1 to 4 read the first profile and the conversion reports the
+second, so the base is scanned once for each family; listings and sketches read the base. Writing each
 step cuts its lineage, so a lost executor costs at most the step in flight.
 """
 
@@ -19,43 +20,43 @@ from staylens.plans import conversion, demand, prepare, profiling, replies, room
 from staylens.sources import read_contacts, read_countries, read_written, table_path, write_table
 from staylens.streaming import enrich_contacts_exactly_once, enrich_searches_exactly_once
 
-Report = Callable[[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
+Report = Callable[[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame, DataFrame], DataFrame]
 
 # Every report of the analysis, as a function of (enriched searches, raw contacts, enriched
-# contacts, base, profile of the base), in the order of the questions they answer.
+# contacts, base, profile of the base, conversion profile), in the order of the questions.
 REPORTS: dict[str, Report] = {
-    "searches_duplicates": lambda s, c, ce, b, p: profiling.searches_duplicates(s),
-    "searches_count": lambda s, c, ce, b, p: profiling.searches_count(s),
-    "searches_valid_count": lambda s, c, ce, b, p: profiling.searches_valid_count(s),
-    "searches_with_country": lambda s, c, ce, b, p: profiling.searches_with_country(b),
-    "contacts_duplicates": lambda s, c, ce, b, p: profiling.contacts_duplicates(ce),
-    "contacts_count": lambda s, c, ce, b, p: profiling.contacts_count(c),
-    "reply_time_by_month": lambda s, c, ce, b, p: replies.reply_time_by_month(ce),
-    "country_search_summary": lambda s, c, ce, b, p: demand.country_search_summary(p),
-    "country_search_share": lambda s, c, ce, b, p: demand.country_search_share(p),
-    "lead_time_by_country": lambda s, c, ce, b, p: demand.lead_time_by_country(p),
-    "lead_time_all_countries": lambda s, c, ce, b, p: demand.lead_time_all_countries(p),
-    "lead_time_quantiles_approx": lambda s, c, ce, b, p: demand.lead_time_quantiles_approx(b),
-    "searchers_per_country_approx": lambda s, c, ce, b, p: demand.searchers_per_country_approx(b),
-    "room_type_ranking": lambda s, c, ce, b, p: room_types.room_type_ranking(p),
-    "room_type_mix": lambda s, c, ce, b, p: room_types.room_type_mix(p),
-    "room_type_mix_all": lambda s, c, ce, b, p: room_types.room_type_mix_all(p),
-    "nights_range": lambda s, c, ce, b, p: stays.nights_range(p),
-    "stay_buckets_all": lambda s, c, ce, b, p: stays.stay_buckets_all(p),
-    "nights_stats_focus": lambda s, c, ce, b, p: stays.nights_stats_focus(p),
-    "nights_stats_all": lambda s, c, ce, b, p: stays.nights_stats_all(p),
-    "nights_mean_rest": lambda s, c, ce, b, p: stays.nights_mean_rest(p),
-    "nights_mean_focus_pooled": lambda s, c, ce, b, p: stays.nights_mean_focus_pooled(p),
-    "nights_short_stay": lambda s, c, ce, b, p: stays.nights_short_stay(p),
-    "nights_medium_stay": lambda s, c, ce, b, p: stays.nights_medium_stay(p),
-    "nights_long_stay": lambda s, c, ce, b, p: stays.nights_long_stay(p),
-    "search_contact_rows": lambda s, c, ce, b, p: conversion.search_contact_rows(b, c),
-    "search_contact_pairs": lambda s, c, ce, b, p: conversion.search_contact_pairs(b, c),
-    "orders_per_country": lambda s, c, ce, b, p: conversion.orders_per_country(b, c),
-    "conversion_by_volume": lambda s, c, ce, b, p: conversion.conversion_by_volume(b, c),
-    "conversion_by_rate": lambda s, c, ce, b, p: conversion.conversion_by_rate(b, c),
-    "conversion_by_stay_bucket": lambda s, c, ce, b, p: conversion.conversion_by_stay_bucket(b, c),
-    "contacts_without_search": lambda s, c, ce, b, p: conversion.contacts_without_search(s, c),
+    "searches_duplicates": lambda s, c, ce, b, p, v: profiling.searches_duplicates(s),
+    "searches_count": lambda s, c, ce, b, p, v: profiling.searches_count(s),
+    "searches_valid_count": lambda s, c, ce, b, p, v: profiling.searches_valid_count(s),
+    "searches_with_country": lambda s, c, ce, b, p, v: profiling.searches_with_country(b),
+    "contacts_duplicates": lambda s, c, ce, b, p, v: profiling.contacts_duplicates(ce),
+    "contacts_count": lambda s, c, ce, b, p, v: profiling.contacts_count(c),
+    "reply_time_by_month": lambda s, c, ce, b, p, v: replies.reply_time_by_month(ce),
+    "country_search_summary": lambda s, c, ce, b, p, v: demand.country_search_summary(p),
+    "country_search_share": lambda s, c, ce, b, p, v: demand.country_search_share(p),
+    "lead_time_by_country": lambda s, c, ce, b, p, v: demand.lead_time_by_country(p),
+    "lead_time_all_countries": lambda s, c, ce, b, p, v: demand.lead_time_all_countries(p),
+    "lead_time_quantiles_approx": lambda s, c, ce, b, p, v: demand.lead_time_quantiles_approx(b),
+    "searchers_per_country_approx": lambda s, c, ce, b, p, v: demand.searchers_per_country_approx(b),
+    "room_type_ranking": lambda s, c, ce, b, p, v: room_types.room_type_ranking(p),
+    "room_type_mix": lambda s, c, ce, b, p, v: room_types.room_type_mix(p),
+    "room_type_mix_all": lambda s, c, ce, b, p, v: room_types.room_type_mix_all(p),
+    "nights_range": lambda s, c, ce, b, p, v: stays.nights_range(p),
+    "stay_buckets_all": lambda s, c, ce, b, p, v: stays.stay_buckets_all(p),
+    "nights_stats_focus": lambda s, c, ce, b, p, v: stays.nights_stats_focus(p),
+    "nights_stats_all": lambda s, c, ce, b, p, v: stays.nights_stats_all(p),
+    "nights_mean_rest": lambda s, c, ce, b, p, v: stays.nights_mean_rest(p),
+    "nights_mean_focus_pooled": lambda s, c, ce, b, p, v: stays.nights_mean_focus_pooled(p),
+    "nights_short_stay": lambda s, c, ce, b, p, v: stays.nights_short_stay(p),
+    "nights_medium_stay": lambda s, c, ce, b, p, v: stays.nights_medium_stay(p),
+    "nights_long_stay": lambda s, c, ce, b, p, v: stays.nights_long_stay(p),
+    "search_contact_rows": lambda s, c, ce, b, p, v: conversion.search_contact_rows(b, c),
+    "search_contact_pairs": lambda s, c, ce, b, p, v: conversion.pairs_total(v),
+    "orders_per_country": lambda s, c, ce, b, p, v: conversion.orders_per_country_of(v),
+    "conversion_by_volume": lambda s, c, ce, b, p, v: conversion.conversion_by_volume_of(v),
+    "conversion_by_rate": lambda s, c, ce, b, p, v: conversion.conversion_by_rate_of(v),
+    "conversion_by_stay_bucket": lambda s, c, ce, b, p, v: conversion.conversion_by_stay_bucket_of(v),
+    "contacts_without_search": lambda s, c, ce, b, p, v: conversion.contacts_without_search(s, c),
 }
 
 
@@ -90,10 +91,14 @@ def run_report_suite(
     profile_path = f"{dest}/base_profile"
     write_table(prepare.search_profile(base), profile_path)
     profile = read_written(spark, profile_path)
+    conversion_path = f"{dest}/conversion_profile"
+    write_table(conversion.conversion_profile(base, contacts), conversion_path)
+    conversions = read_written(spark, conversion_path)
 
     def write_report(name: str) -> tuple[str, str]:
         path = f"{dest}/reports/{name}"
-        write_table(REPORTS[name](searches, contacts, contacts_enriched, base, profile), path)
+        report = REPORTS[name](searches, contacts, contacts_enriched, base, profile, conversions)
+        write_table(report, path)
         return name, path
 
     written = [
@@ -101,6 +106,7 @@ def run_report_suite(
         ("contacts_enriched", contacts_path),
         ("searches_base", base_path),
         ("base_profile", profile_path),
+        ("conversion_profile", conversion_path),
     ]
     with ThreadPoolExecutor(max_workers=concurrent_reports) as pool:
         written += list(pool.map(write_report, REPORTS))

@@ -65,18 +65,18 @@ def test_heavy_user_with_a_third_of_rows(spark):
     base_rows = []
     for i in range(900):
         user = "heavy" if i % 3 == 0 else f"u{rng.randint(0, 150)}"
-        base_rows.append((user, dt.date(2025, 1, rng.randint(1, 28)), rng.choice(countries)))
+        base_rows.append((user, dt.date(2025, 1, rng.randint(1, 28)), rng.choice(countries), rng.randint(0, 13)))
     contact_rows = []
     for i in range(300):
         user = "heavy" if i % 4 == 0 else f"u{rng.randint(0, 200)}"
         ts = dt.datetime(2025, 1, rng.randint(1, 28), rng.randint(0, 23), rng.randint(0, 59))
         contact_rows.append((user, f"h{i % 7}", f"l{i % 11}", ts))
-    base = spark.createDataFrame(base_rows, "id_user string, ds date, country string")
+    base = spark.createDataFrame(base_rows, "id_user string, ds date, country string, months_to_rent int")
     contacts = spark.createDataFrame(contact_rows, "id_guest string, id_host string, id_listing string, ts_contact_at timestamp_ntz")
 
     con = duckdb.connect()
-    con.execute("CREATE TABLE b (id_user VARCHAR, ds DATE, country VARCHAR)")
-    con.executemany("INSERT INTO b VALUES (?, ?, ?)", base_rows)
+    con.execute("CREATE TABLE b (id_user VARCHAR, ds DATE, country VARCHAR, months_to_rent INTEGER)")
+    con.executemany("INSERT INTO b VALUES (?, ?, ?, ?)", base_rows)
     con.execute("CREATE TABLE c (id_guest VARCHAR, id_host VARCHAR, id_listing VARCHAR, ts_contact_at TIMESTAMP)")
     con.executemany("INSERT INTO c VALUES (?, ?, ?, ?)", contact_rows)
     pairs_sql = "FROM b JOIN c ON b.id_user = c.id_guest WHERE CAST(c.ts_contact_at AS DATE) >= b.ds"
