@@ -306,3 +306,9 @@ def reply_time_by_month(spark: SparkSession, folder: str) -> DataFrame:
     from staylens.plans.replies import reply_time_by_month as by_month
 
     return by_month(_contacts(spark, folder))
+
+
+def neighborhood_demand(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.neighborhoods import neighborhood_demand as by_name
+
+    return by_name(_base(spark, folder))

@@ -16,7 +16,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staylens.plans import conversion, demand, prepare, profiling, replies, room_types, stays
+from staylens.plans import (
+    conversion,
+    demand,
+    neighborhoods,
+    prepare,
+    profiling,
+    replies,
+    room_types,
+    stays,
+)
 from staylens.sources import read_contacts, read_countries, read_written, table_path, write_table
 from staylens.streaming import enrich_contacts_exactly_once, enrich_searches_exactly_once
 
@@ -50,6 +59,7 @@ REPORTS: dict[str, Report] = {
     "nights_short_stay": lambda s, c, ce, b, p, v: stays.nights_short_stay(p),
     "nights_medium_stay": lambda s, c, ce, b, p, v: stays.nights_medium_stay(p),
     "nights_long_stay": lambda s, c, ce, b, p, v: stays.nights_long_stay(p),
+    "neighborhood_demand": lambda s, c, ce, b, p, v: neighborhoods.neighborhood_demand(b),
     "search_contact_rows": lambda s, c, ce, b, p, v: conversion.search_contact_rows(b, c),
     "search_contact_pairs": lambda s, c, ce, b, p, v: conversion.pairs_total(v),
     "orders_per_country": lambda s, c, ce, b, p, v: conversion.orders_per_country_of(v),

@@ -118,3 +118,20 @@ def test_others_row_worked_by_hand(spark):
     base = spark.createDataFrame(rows, "country string, filter_room_types_corrected string")
     got = [tuple(r) for r in room_types.room_type_mix(base).collect()]
     assert got == [(US, E, 3, 7, 43.0), (US, None, 2, 7, 29.0), (US, "Others", 2, 7, 28.57)]
+
+
+def test_neighborhood_demand_worked_by_hand(spark):
+    from staylens.plans.neighborhoods import neighborhood_demand
+
+    rows = [
+        ("Old Town,Harbour",),
+        ("Harbour, Old Town ,Harbour",),
+        (" ,Castle Hill,",),
+        ("",),
+        (None,),
+        ("Café Quarter",),
+    ]
+    base = spark.createDataFrame(rows, "filter_neighborhoods string")
+    got = [tuple(r) for r in neighborhood_demand(base).collect()]
+    # Four searches name at least one neighbourhood; repeats within a search count once.
+    assert got == [("Harbour", 2, 50.0), ("Old Town", 2, 50.0), ("Café Quarter", 1, 25.0), ("Castle Hill", 1, 25.0)]
