@@ -24,13 +24,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default=None, help="Spark master, for runs outside spark-submit")
     args = parser.parse_args(argv)
 
-    spark = build_session(master=args.master)
     if args.command == "suite":
+        spark = build_session(master=args.master)
         jobs.search_report_suite(spark, args.folder).show(100, truncate=False)
     else:
         job = getattr(jobs, args.name, None)
-        if job is None or args.name.startswith("_"):
+        if job is None or args.name.startswith("_") or not callable(job):
             parser.error(f"no report named {args.name}")
+        spark = build_session(master=args.master)
         job(spark, args.folder).show(args.rows, truncate=False)
 
 
