@@ -34,13 +34,29 @@ def data_root() -> str:
     return root
 
 
-def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` in DuckDB over the three tables of ``folder``; return columns and rows."""
+# DuckDB column types and the Spark types the jobs return for them.
+SPARK_TYPE_OF = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "VARCHAR": "string",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+    "BOOLEAN": "boolean",
+}
+
+
+def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple], list[str]]:
+    """Run ``sql`` in DuckDB over the three tables of ``folder``.
+
+    Returns the column names, the rows, and the column types as Spark type names.
+    """
     con = duckdb.connect()
     for name in ("searches", "contacts", "countries"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.sql(sql)
-    return list(rel.columns), rel.fetchall()
+    types = [SPARK_TYPE_OF.get(str(t), str(t)) for t in rel.types]
+    return list(rel.columns), rel.fetchall(), types
 
 
 def day(n: int) -> dt.date:

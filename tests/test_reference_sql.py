@@ -28,8 +28,9 @@ def as_bag(rows):
 def test_job_matches_sql(spark, data_root, folder_name, name):
     folder = f"{data_root}/{folder_name}"
     df = getattr(jobs, name)(spark, folder)
-    columns, expected = duck_rows(folder, report_sql(name))
+    columns, expected, types = duck_rows(folder, report_sql(name))
     assert df.columns == columns
+    assert [f.dataType.simpleString() for f in df.schema.fields] == types
     assert as_bag(df.collect()) == as_bag(expected)
 
 
