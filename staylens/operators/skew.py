@@ -10,21 +10,28 @@ from pyspark.sql import functions as F
 HOT_SHARE = 1.0 / 2000
 # Most tasks one hot key is split into.
 MAX_SPLITS = 512
+# Fewest rows a key must hold before splitting it is worth a copy of its other side.
+MIN_HOT_ROWS = 10_000
 
 
 def hot_keys(
-    df: DataFrame, keys: list[str], hot_share: float = HOT_SHARE, max_splits: int = MAX_SPLITS
+    df: DataFrame,
+    keys: list[str],
+    hot_share: float = HOT_SHARE,
+    max_splits: int = MAX_SPLITS,
+    min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Keys holding at least ``hot_share`` of ``df``'s rows, with how many tasks to split each into.
 
-    Rows are counted per key with a partial aggregation, and one small job sums them. At most
-    ``1 / hot_share`` keys can qualify, so the result is safe to broadcast. A key gets
+    Rows are counted per key with a partial aggregation, and one small job sums them. The
+    threshold is ``hot_share`` of all rows but at least ``min_rows``, so at most
+    ``1 / hot_share`` keys can qualify and the result is safe to broadcast. A key gets
     ``ceil(rows / threshold)`` splits, capped at ``max_splits``; only keys with two or more
     splits are returned.
     """
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
     total = per_key.agg(F.sum("_rows")).first()[0] or 0
-    threshold = max(1, int(total * hot_share))
+    threshold = max(1, min_rows, int(total * hot_share))
     splits = F.least(F.ceil(F.col("_rows") / F.lit(threshold)), F.lit(max_splits)).cast("int")
     hot = per_key.where(F.col("_rows") >= threshold).select(*keys, splits.alias("_splits"))
     return hot.where(F.col("_splits") > 1)
@@ -37,6 +44,7 @@ def salted_join(
     condition: Column | None = None,
     hot_share: float = HOT_SHARE,
     max_splits: int = MAX_SPLITS,
+    min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Inner-join ``big`` to ``other`` on equal ``keys`` (plus ``condition``), splitting hot keys.
 
@@ -50,7 +58,7 @@ def salted_join(
     column names other than ``keys``.
     """
     # At most 1 / hot_share rows by construction: gathered once and broadcast to both sides.
-    found = hot_keys(big, keys, hot_share, max_splits)
+    found = hot_keys(big, keys, hot_share, max_splits, min_rows)
     hot = F.broadcast(big.sparkSession.createDataFrame(found.collect(), found.schema))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     salt = (

@@ -92,7 +92,8 @@ def stream_source(path: str) -> tuple[str, str | None]:
     """Folder to watch and file-name filter for a streamed table at ``path``.
 
     A table stored as a single file is watched through its folder with a filter on its name;
-    a table stored as a folder is watched whole.
+    a table stored as a folder is watched whole. Only local paths are checked for being a file,
+    so on remote storage a streamed table must be a folder, as arriving tables are.
     """
     path = path.rstrip("/")
     if os.path.isfile(path):

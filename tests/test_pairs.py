@@ -46,7 +46,7 @@ def test_salted_join_equals_plain_join(spark):
     rdf = spark.createDataFrame([(u, d, j) for j, (u, d) in enumerate(right)], "id_user string, cday date, j int")
     later = F.col("cday") >= F.col("ds")
     # A tiny hot share makes several users hot, so their rows are split over many salts.
-    salted = salted_join(ldf, rdf, ["id_user"], later, hot_share=0.05, max_splits=8)
+    salted = salted_join(ldf, rdf, ["id_user"], later, hot_share=0.05, max_splits=8, min_rows=1)
     plain = ldf.join(rdf, ["id_user"], "inner").where(later)
     cols = ["id_user", "ds", "grp", "i", "cday", "j"]
     assert Counter(map(tuple, salted.select(cols).collect())) == Counter(map(tuple, plain.select(cols).collect()))
@@ -87,7 +87,7 @@ def test_heavy_user_with_a_third_of_rows(spark):
     got = {r.country: r.num_orders for r in conversion.orders_per_country(base, contacts).collect()}
     assert got == expected_by_country
 
-    hot = {r.id_user: r._splits for r in hot_keys(base, ["id_user"], hot_share=0.01).collect()}
+    hot = {r.id_user: r._splits for r in hot_keys(base, ["id_user"], hot_share=0.01, min_rows=1).collect()}
     assert hot.get("heavy", 0) > 1
     listed = conversion.search_contact_pair_list(base, contacts)
     assert listed.count() == expected_total
