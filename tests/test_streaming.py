@@ -146,3 +146,26 @@ def test_per_user_state_matches_brute_force_over_many_batches():
                 if later:
                     expected[country] = expected.get(country, 0) + later
         assert streamed == expected
+
+
+def test_country_counts_stopped_mid_run_then_restarted(spark, arriving):
+    import time
+
+    folder, work, waves = arriving
+    source, out = f"{work}/midrun_in", f"{work}/midrun_out"
+    countries = read_countries(spark, folder)
+    land(spark, waves[0][0], source)
+    land(spark, waves[1][0], source)
+    query = run_country_counts(
+        spark, source, countries, out + "/table", out + "/progress",
+        until_caught_up=False, max_files_per_batch=1,
+    )
+    deadline = time.time() + 120
+    while time.time() < deadline and not (query.recentProgress and query.recentProgress[-1]["numInputRows"] > 0):
+        time.sleep(0.2)
+    query.stop()
+    run_country_counts(spark, source, countries, out + "/table", out + "/progress")
+    got = {r.country: r.num_searches for r in latest_counts(spark, out + "/table").collect()}
+    base = prepare.search_base(prepare.enrich_searches(read_searches(spark, folder)), countries)
+    expected = {r.country: r.num_searches for r in demand.searches_per_country_counts(base).collect()}
+    assert got == expected
