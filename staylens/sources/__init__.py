@@ -13,6 +13,7 @@ from staylens.sources.tables import (
     SEARCHES_SCHEMA,
     SEARCH_DERIVED,
     add_columns,
+    read_catalog_table,
     read_contacts,
     read_countries,
     read_searches,
@@ -31,6 +32,7 @@ __all__ = [
     "SEARCH_DERIVED",
     "add_columns",
     "new_folder",
+    "read_catalog_table",
     "read_contacts",
     "read_countries",
     "read_searches",

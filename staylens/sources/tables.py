@@ -68,6 +68,27 @@ def read_table(
     return reader.parquet(table_path(folder, name))
 
 
+def read_catalog_table(
+    spark: SparkSession, name: str, schema: T.StructType, database: str | None = None
+) -> DataFrame:
+    """Table ``name`` (in ``database``, if given) from the session catalog, as ``schema``.
+
+    The declared columns are selected in order; a missing column or one of another type fails
+    here rather than later in a report.
+    """
+    table = spark.table(name if database is None else f"{database}.{name}")
+    present = {f.name: f.dataType for f in table.schema.fields}
+    for field in schema.fields:
+        if field.name not in present:
+            raise ValueError(f"{name} lacks column {field.name}")
+        if present[field.name] != field.dataType:
+            raise ValueError(
+                f"{name}.{field.name} is {present[field.name].simpleString()}, "
+                f"expected {field.dataType.simpleString()}"
+            )
+    return table.select(*schema.fieldNames())
+
+
 def read_searches(spark: SparkSession, folder: str) -> DataFrame:
     """Raw searches with the declared 13-column schema."""
     return read_table(spark, folder, "searches", SEARCHES_SCHEMA)
