@@ -174,6 +174,10 @@ def stay_buckets_all(spark: SparkSession, folder: str) -> DataFrame:
     return stays.stay_buckets_all(_base(spark, folder))
 
 
+def stay_buckets_by_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.stay_buckets_by_lead_time(_base(spark, folder))
+
+
 def nights_stats_focus(spark: SparkSession, folder: str) -> DataFrame:
     return stays.nights_stats_focus(_base(spark, folder))
 

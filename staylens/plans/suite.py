@@ -5,8 +5,9 @@ enriched searches and write it, count the base once into a small profile per (co
 stay bucket, room type) and write it, count searches and order pairs once per (country, stay
 bucket) and write that, then compute every report and write each under ``reports/<name>``. The
 country-level reports of questions 1 to 4 read the first profile and the conversion reports the
-second, so the base is scanned once for each family; listings and sketches read the base. Writing each
-step cuts its lineage, so a lost executor costs at most the step in flight.
+second, so the base is scanned once for each family; listings, sketches and the lead-time
+report read the base. Writing each step cuts its lineage, so a lost executor costs at most the
+step in flight.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ REPORTS: dict[str, Report] = {
     "room_type_mix_all": lambda s, c, ce, b, p, v: room_types.room_type_mix_all(p),
     "nights_range": lambda s, c, ce, b, p, v: stays.nights_range(p),
     "stay_buckets_all": lambda s, c, ce, b, p, v: stays.stay_buckets_all(p),
+    "stay_buckets_by_lead_time": lambda s, c, ce, b, p, v: stays.stay_buckets_by_lead_time(b),
     "nights_stats_focus": lambda s, c, ce, b, p, v: stays.nights_stats_focus(p),
     "nights_stats_all": lambda s, c, ce, b, p, v: stays.nights_stats_all(p),
     "nights_mean_rest": lambda s, c, ce, b, p, v: stays.nights_mean_rest(p),
