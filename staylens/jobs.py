@@ -312,6 +312,12 @@ def reply_time_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return by_month(_contacts(spark, folder))
 
 
+def reply_time_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.replies import reply_time_by_country as by_country
+
+    return by_country(_base(spark, folder), _contacts(spark, folder))
+
+
 def neighborhood_demand(spark: SparkSession, folder: str) -> DataFrame:
     from staylens.plans.neighborhoods import neighborhood_demand as by_name
 

@@ -42,6 +42,7 @@ REPORTS: dict[str, Report] = {
     "contacts_duplicates": lambda s, c, ce, b, p, v: profiling.contacts_duplicates(ce),
     "contacts_count": lambda s, c, ce, b, p, v: profiling.contacts_count(c),
     "reply_time_by_month": lambda s, c, ce, b, p, v: replies.reply_time_by_month(ce),
+    "reply_time_by_country": lambda s, c, ce, b, p, v: replies.reply_time_by_country(b, ce),
     "country_search_summary": lambda s, c, ce, b, p, v: demand.country_search_summary(p),
     "country_search_share": lambda s, c, ce, b, p, v: demand.country_search_share(p),
     "lead_time_by_country": lambda s, c, ce, b, p, v: demand.lead_time_by_country(p),
