@@ -318,6 +318,12 @@ def reply_time_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return by_country(_base(spark, folder), _contacts(spark, folder))
 
 
+def booking_funnel_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.bookings import booking_funnel_by_month as by_month
+
+    return by_month(read_contacts(spark, folder))
+
+
 def neighborhood_demand(spark: SparkSession, folder: str) -> DataFrame:
     from staylens.plans.neighborhoods import neighborhood_demand as by_name
 

@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.plans import (
+    bookings,
     conversion,
     demand,
     neighborhoods,
@@ -43,6 +44,7 @@ REPORTS: dict[str, Report] = {
     "contacts_count": lambda s, c, ce, b, p, v: profiling.contacts_count(c),
     "reply_time_by_month": lambda s, c, ce, b, p, v: replies.reply_time_by_month(ce),
     "reply_time_by_country": lambda s, c, ce, b, p, v: replies.reply_time_by_country(b, ce),
+    "booking_funnel_by_month": lambda s, c, ce, b, p, v: bookings.booking_funnel_by_month(c),
     "country_search_summary": lambda s, c, ce, b, p, v: demand.country_search_summary(p),
     "country_search_share": lambda s, c, ce, b, p, v: demand.country_search_share(p),
     "lead_time_by_country": lambda s, c, ce, b, p, v: demand.lead_time_by_country(p),
