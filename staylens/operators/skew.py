@@ -1,12 +1,12 @@
-"""Equi-joins that split hot keys across tasks."""
+"""Equi-joins that split hot keys of either side across tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot when it holds at least this share of the big side's rows; at most
-# 1 / HOT_SHARE keys can qualify, which bounds the broadcast list of hot keys.
+# A key is hot when it holds at least this share of one side's rows; at most 1 / HOT_SHARE
+# keys per side can qualify, which bounds the broadcast list of hot keys.
 HOT_SHARE = 1.0 / 2000
 # Most tasks one hot key is split into.
 MAX_SPLITS = 512
@@ -46,33 +46,47 @@ def salted_join(
     max_splits: int = MAX_SPLITS,
     min_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
-    """Inner-join ``big`` to ``other`` on equal ``keys`` (plus ``condition``), splitting hot keys.
+    """Inner-join ``big`` to ``other`` on equal ``keys`` (plus ``condition``), splitting hot keys
+    of either side.
 
-    Keys holding at least ``hot_share`` of ``big``'s rows are found with a partial
-    aggregation; there can be at most ``1 / hot_share`` of them, so that list is broadcast.
-    A hot key's ``big`` rows are spread over up to ``max_splits`` salt values by a hash of the
-    whole row (deterministic, so a recomputed task after an executor loss reproduces it), and
-    its ``other`` rows are copied once per salt value. Every other key keeps salt 0. Each
-    (key, salt) group then meets in one task, and the result is exactly the plain join.
+    Keys holding at least ``hot_share`` of a side's rows are found with a partial aggregation
+    on each side; there can be at most ``1 / hot_share`` of them per side, so the combined list
+    is gathered once and broadcast. A key hot in ``big`` gets ``b`` splits, one hot in ``other``
+    gets ``o`` splits (1 where it is not hot). Each ``big`` row of the key takes salt
+    ``hash(row) mod b`` and is copied once per salt ``0..o-1`` of the other side; each ``other``
+    row takes ``hash(row) mod o`` and is copied once per ``0..b-1``. Every pair of rows then
+    meets in exactly one (key, big salt, other salt) task, so the result is exactly the plain
+    join, and no task holds more than about a ``1 / b`` and ``1 / o`` slice of a hot key's rows.
+    Salts hash whole rows, so a task recomputed after an executor loss reproduces them. Keys
+    hot on neither side keep both salts at 0 and are not copied.
     ``condition`` may refer to columns of both sides by name; the two sides must share no
     column names other than ``keys``.
     """
-    # At most 1 / hot_share rows by construction: gathered once and broadcast to both sides.
-    found = hot_keys(big, keys, hot_share, max_splits, min_rows)
-    hot = F.broadcast(big.sparkSession.createDataFrame(found.collect(), found.schema))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    salt = (
-        F.when(F.col("_splits").isNull(), F.lit(0))
-        .otherwise(F.pmod(row_hash, F.col("_splits")))
-        .cast("int")
+    big_hot = hot_keys(big, keys, hot_share, max_splits, min_rows).withColumnRenamed("_splits", "_b")
+    other_hot = hot_keys(other, keys, hot_share, max_splits, min_rows).withColumnRenamed("_splits", "_o")
+    # At most 2 / hot_share rows by construction: gathered once and broadcast to both sides.
+    found = big_hot.join(other_hot, keys, "full").select(
+        *keys,
+        F.coalesce(F.col("_b"), F.lit(1)).alias("_b"),
+        F.coalesce(F.col("_o"), F.lit(1)).alias("_o"),
     )
-    big_salted = big.join(hot, keys, "left").withColumn("_salt", salt).drop("_splits")
-    other_salted = other.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_splits"), F.lit(1)) - 1))
-    ).drop("_splits")
+    hot = F.broadcast(big.sparkSession.createDataFrame(found.collect(), found.schema))
+
+    def salted(side: DataFrame, own: str, theirs: str) -> DataFrame:
+        splits = F.coalesce(F.col(own), F.lit(1))
+        copies = F.coalesce(F.col(theirs), F.lit(1))
+        own_salt = F.pmod(F.xxhash64(*[F.col(c) for c in side.columns]), splits).cast("int")
+        return (
+            side.join(hot, keys, "left")
+            .withColumn("_s" + own, own_salt)
+            .withColumn("_s" + theirs, F.explode(F.sequence(F.lit(0), copies - 1)))
+            .drop("_b", "_o")
+        )
 
+    big_salted = salted(big, "_b", "_o")
+    other_salted = salted(other, "_o", "_b")
     on = [big_salted[k] == other_salted[k] for k in keys]
-    on.append(big_salted["_salt"] == other_salted["_salt"])
+    on += [big_salted[s] == other_salted[s] for s in ("_s_b", "_s_o")]
     if condition is not None:
         on.append(condition)
     joined = big_salted.join(other_salted, on, "inner")

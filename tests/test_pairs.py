@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from staylens.operators import count_later_pairs, salted_join
@@ -53,6 +54,35 @@ def test_salted_join_equals_plain_join(spark):
     assert salted.count() == sum(brute_force(left, right).values())
 
 
+@pytest.mark.parametrize("hot_side", ["left", "right", "both"])
+def test_salted_join_splits_hot_keys_of_either_side(spark, hot_side):
+    rng = random.Random(7)
+    day = lambda: dt.date(2025, 1, rng.randint(1, 20))
+    left = [("hot" if hot_side in ("left", "both") and i % 2 else f"u{rng.randint(0, 30)}", day(), i) for i in range(400)]
+    right = [("hot" if hot_side in ("right", "both") and j % 2 else f"u{rng.randint(0, 30)}", day(), j) for j in range(400)]
+    # The hot user must appear on both sides to pair at all.
+    left.append(("hot", dt.date(2025, 1, 1), -1))
+    right.append(("hot", dt.date(2025, 1, 20), -1))
+    # Exact repeats and a null key.
+    left += [left[0], ("u1", None, 999), (None, dt.date(2025, 1, 5), 998)]
+    right += [right[0], right[0], (None, dt.date(2025, 1, 5), 997)]
+    ldf = spark.createDataFrame(left, "id_user string, ds date, i int")
+    rdf = spark.createDataFrame(right, "id_user string, cday date, j int")
+    later = F.col("cday") >= F.col("ds")
+    salted = salted_join(ldf, rdf, ["id_user"], later, hot_share=0.1, max_splits=6, min_rows=1)
+    from staylens.operators import hot_keys
+
+    for df, side in ((ldf, "left"), (rdf, "right")):
+        found = {r.id_user for r in hot_keys(df, ["id_user"], hot_share=0.1, max_splits=6, min_rows=1).collect()}
+        assert found == ({"hot"} if hot_side in (side, "both") else set())
+    expected = Counter(
+        (u, d, i, c, j) for (u, d, i) in left for (v, c, j) in right
+        if u is not None and u == v and d is not None and c is not None and c >= d
+    )
+    got = Counter(map(tuple, salted.select("id_user", "ds", "i", "cday", "j").collect()))
+    assert got == expected
+
+
 def test_heavy_user_with_a_third_of_rows(spark):
     """One searcher holds a third of the searches and sends many inquiries; every count stays exact."""
     import duckdb
