@@ -35,7 +35,11 @@ from staylens.streaming.enrich import FILES_PER_BATCH, file_stream
 # executors need only pandas and numpy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EVENT_SCHEMA = "id_user string, day int, country string, is_search boolean"
+# One string per event, so each user group reaches Python as two columns (user, event): PySpark
+# converts every column of every group separately, and that per-column cost, not the pair
+# arithmetic, dominates. A search is "<day>|<country>", a contact is "<day>"; days are numbered
+# from 1970-01-01.
+EVENT_SCHEMA = "id_user string, event string"
 STATE_SCHEMA = (
     "search_days array<int>, search_countries array<string>, search_counts array<long>, "
     "contact_days array<int>, contact_counts array<long>"
@@ -44,23 +48,28 @@ OUTPUT_SCHEMA = "country string, new_orders long"
 
 
 def order_events(searches_stream: DataFrame, contacts_stream: DataFrame, countries: DataFrame) -> DataFrame:
-    """Both streams as one: (user, day number, search country or null, is_search)."""
+    """Both streams as one: (user, event), each event a search day and country or a contact day."""
     base = search_base(enrich_searches(searches_stream), countries)
     searches = base.select(
         "id_user",
-        F.datediff("ds", epoch_day()).alias("day"),
-        "country",
-        F.lit(True).alias("is_search"),
-    )
+        F.concat(F.datediff("ds", epoch_day()).cast("string"), F.lit("|"), F.col("country")).alias("event"),
+    ).where(F.col("event").isNotNull())
+    contact_day = F.datediff(F.to_date("ts_contact_at"), epoch_day())
     contacts = contacts_stream.select(
-        F.col("id_guest").alias("id_user"),
-        F.datediff(F.to_date("ts_contact_at"), epoch_day()).alias("day"),
-        F.lit(None).cast("string").alias("country"),
-        F.lit(False).alias("is_search"),
-    ).where(F.col("day").isNotNull() & F.col("id_user").isNotNull())
+        F.col("id_guest").alias("id_user"), contact_day.cast("string").alias("event")
+    ).where(F.col("event").isNotNull() & F.col("id_user").isNotNull())
     return searches.unionByName(contacts)
 
 
+def _parse_events(events: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Days, is-search flags and search countries (None for contacts) of encoded events."""
+    parts = [e.partition("|") for e in events]
+    days = np.fromiter((int(p[0]) for p in parts), dtype=np.int64, count=len(parts))
+    is_search = np.fromiter((p[1] == "|" for p in parts), dtype=bool, count=len(parts))
+    countries = np.array([p[2] if p[1] else None for p in parts], dtype=object)
+    return days, is_search, countries
+
+
 def _later_counts(days: np.ndarray, counts: np.ndarray, at: np.ndarray) -> np.ndarray:
     """For each day in ``at``: the total of ``counts`` whose day is on or after it."""
     if len(days) == 0 or len(at) == 0:
@@ -104,9 +113,8 @@ def _new_pairs(
     new_c_days = np.zeros(0, dtype=np.int64)
     new_c_counts = np.zeros(0, dtype=np.int64)
     for pdf in batches:
-        is_search = pdf["is_search"].to_numpy(dtype=bool)
-        days = pdf["day"].to_numpy(dtype=np.int64)
-        countries = pdf["country"].to_numpy(dtype=object)[is_search]
+        days, is_search, countries = _parse_events(pdf["event"].tolist())
+        countries = countries[is_search]
         new_s_days, new_s_countries, new_s_counts = _sum_by_day_country(
             np.concatenate([new_s_days, days[is_search]]),
             np.concatenate([new_s_countries, countries]),

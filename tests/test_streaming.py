@@ -120,7 +120,7 @@ def test_per_user_state_matches_brute_force_over_many_batches():
     rng = random.Random(3)
     for _ in range(300):
         # (day number, search country, is a search) rows of one user, split into batches.
-        rows = [(rng.randint(0, 6), rng.choice("ABC"), rng.random() < 0.6) for _ in range(rng.randint(1, 25))]
+        rows = [(rng.randint(-3, 6), rng.choice(["A", "B|b", "C"]), rng.random() < 0.6) for _ in range(rng.randint(1, 25))]
         cuts = sorted(rng.sample(range(len(rows) + 1), min(3, len(rows) + 1)))
         state, streamed = _HeldState(), {}
         for lo, hi in zip([0] + cuts, cuts + [len(rows)]):
@@ -130,9 +130,7 @@ def test_per_user_state_matches_brute_force_over_many_batches():
             pdf = pd.DataFrame(
                 {
                     "id_user": "u",
-                    "day": [r[0] for r in batch],
-                    "country": [r[1] if r[2] else None for r in batch],
-                    "is_search": [r[2] for r in batch],
+                    "event": [f"{r[0]}|{r[1]}" if r[2] else str(r[0]) for r in batch],
                 }
             )
             half = rng.randint(0, len(pdf))
