@@ -324,6 +324,12 @@ def booking_funnel_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return by_month(read_contacts(spark, folder))
 
 
+def top_hosts_by_inquiries(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.bookings import top_hosts_by_inquiries as top_hosts
+
+    return top_hosts(read_contacts(spark, folder))
+
+
 def neighborhood_demand(spark: SparkSession, folder: str) -> DataFrame:
     from staylens.plans.neighborhoods import neighborhood_demand as by_name
 

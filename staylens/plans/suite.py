@@ -45,6 +45,7 @@ REPORTS: dict[str, Report] = {
     "reply_time_by_month": lambda s, c, ce, b, p, v: replies.reply_time_by_month(ce),
     "reply_time_by_country": lambda s, c, ce, b, p, v: replies.reply_time_by_country(b, ce),
     "booking_funnel_by_month": lambda s, c, ce, b, p, v: bookings.booking_funnel_by_month(c),
+    "top_hosts_by_inquiries": lambda s, c, ce, b, p, v: bookings.top_hosts_by_inquiries(c),
     "country_search_summary": lambda s, c, ce, b, p, v: demand.country_search_summary(p),
     "country_search_share": lambda s, c, ce, b, p, v: demand.country_search_share(p),
     "lead_time_by_country": lambda s, c, ce, b, p, v: demand.lead_time_by_country(p),
