@@ -23,14 +23,15 @@ def hot_keys(
 ) -> DataFrame:
     """Keys holding at least ``hot_share`` of ``df``'s rows, with how many tasks to split each into.
 
-    Rows are counted per key with a partial aggregation, and one small job sums them. The
-    threshold is ``hot_share`` of all rows but at least ``min_rows``, so at most
+    All rows are counted first (per-task counts, no shuffle), then rows per key with a partial
+    aggregation. The threshold is ``hot_share`` of all rows but at least ``min_rows``, so at most
     ``1 / hot_share`` keys can qualify and the result is safe to broadcast. A key gets
     ``ceil(rows / threshold)`` splits, capped at ``max_splits``; only keys with two or more
     splits are returned.
     """
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    total = per_key.agg(F.sum("_rows")).first()[0] or 0
+    # A plain row count: per-task counts summed, with no shuffle of the keys.
+    total = df.count()
     threshold = max(1, min_rows, int(total * hot_share))
     splits = F.least(F.ceil(F.col("_rows") / F.lit(threshold)), F.lit(max_splits)).cast("int")
     hot = per_key.where(F.col("_rows") >= threshold).select(*keys, splits.alias("_splits"))
