@@ -302,6 +302,10 @@ def conversion_by_stay_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.conversion_by_stay_bucket(_base(spark, folder), _raw_contacts(spark, folder))
 
 
+def inquiry_lag_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return conversion.inquiry_lag_by_country(_base(spark, folder), _raw_contacts(spark, folder))
+
+
 def contacts_without_search(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.contacts_without_search(read_searches(spark, folder), _raw_contacts(spark, folder))
 

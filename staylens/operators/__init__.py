@@ -10,11 +10,12 @@ from staylens.operators.lookup import join_lookup
 from staylens.operators.duplicates import duplicate_rows
 from staylens.operators.ranking import dense_rank_within, fold_lower_ranks, top_ranks
 from staylens.operators.totals import over_all_groups
-from staylens.operators.pairs import count_later_pairs
+from staylens.operators.pairs import count_later_pairs, count_pairs_by_lag
 from staylens.operators.skew import hot_keys, salted_join
 
 __all__ = [
     "count_later_pairs",
+    "count_pairs_by_lag",
     "dense_rank_within",
     "duplicate_rows",
     "fold_lower_ranks",

@@ -72,6 +72,7 @@ REPORTS: dict[str, Report] = {
     "conversion_by_volume": lambda s, c, ce, b, p, v: conversion.conversion_by_volume_of(v),
     "conversion_by_rate": lambda s, c, ce, b, p, v: conversion.conversion_by_rate_of(v),
     "conversion_by_stay_bucket": lambda s, c, ce, b, p, v: conversion.conversion_by_stay_bucket_of(v),
+    "inquiry_lag_by_country": lambda s, c, ce, b, p, v: conversion.inquiry_lag_by_country(b, c),
     "contacts_without_search": lambda s, c, ce, b, p, v: conversion.contacts_without_search(s, c),
 }
 

@@ -122,3 +122,30 @@ def test_heavy_user_with_a_third_of_rows(spark):
     listed = conversion.search_contact_pair_list(base, contacts)
     assert listed.count() == expected_total
     assert listed.where("days_after < 0").count() == 0
+
+
+def test_count_pairs_by_lag_equals_brute_force(spark):
+    from staylens.operators import count_pairs_by_lag
+
+    left, right = made_up_rows(13)
+    # Day numbers, so bands can frame a window; null days stay null.
+    num = lambda d: None if d is None else (d - dt.date(2025, 1, 1)).days
+    bands = [(0, 0), (1, 2), (3, None)]
+    ldf = spark.createDataFrame([(u, num(d), g) for u, d, g in left], "id_user string, day int, grp string")
+    rdf = spark.createDataFrame([(u, num(d)) for u, d in right], "id_user string, day int")
+    counted = count_pairs_by_lag(ldf, rdf, "id_user", "day", bands, ["grp"])
+    sums = [F.sum(F.col("left_rows") * F.col(f"band_{i}")).alias(f"b{i}") for i in range(len(bands))]
+    got = {r.grp: tuple(r[1:]) for r in counted.groupBy("grp").agg(*sums).collect()}
+    expected = {}
+    for user, day, group in left:
+        counts = expected.setdefault(group, [0, 0, 0])
+        for other, cday in right:
+            if user is None or user != other or day is None or cday is None:
+                continue
+            lag = (cday - day).days
+            for i, (first, last) in enumerate(bands):
+                if lag >= first and (last is None or lag <= last):
+                    counts[i] += 1
+    assert got == {g: tuple(c) for g, c in expected.items()}
+    # Every left row is kept once, paired or not.
+    assert counted.agg(F.sum("left_rows")).first()[0] == len(left)
