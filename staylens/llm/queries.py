@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import mixing, packing, pages, quality, token_totals
+from staylens.llm import fingerprints, mixing, packing, pages, quality, secrets, token_totals
 from staylens.llm.tokens import word_tokenizer_path
 from staylens.sources.storage import new_folder
 
@@ -45,3 +45,18 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of the three common kinds."""
+    found = secrets.find_secrets(read_documents(spark, folder))
+    kinds = [rule.kind for rule in secrets.BASE_RULES]
+    counts = [secrets.count_kind(F.col("secrets"), kind).alias(f"n_{kind}") for kind in kinds]
+    base = F.filter("secrets", lambda s: s["order"] < len(kinds))
+    digest = F.sha2(secrets.spans_digest(base), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, secrets.spans_digest(F.col("secrets")).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return fingerprints.compare_with_edits(read_documents(spark, folder))
