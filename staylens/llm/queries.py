@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import fingerprints, mixing, packing, pages, quality, secrets, token_totals
+from staylens.llm import fingerprints, language_model, mixing, near_duplicates, packing, pages, quality, repeats, secrets, token_totals
 from staylens.llm.tokens import word_tokenizer_path
 from staylens.sources.storage import new_folder
 
@@ -60,3 +60,20 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are."""
     return fingerprints.compare_with_edits(read_documents(spark, folder))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is left without passages that earlier documents hold."""
+    left = repeats.remove_repeats(read_documents(spark, folder))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links of at least 80 percent common pairs of neighbouring words."""
+    return near_duplicates.group_near_duplicates(read_documents(spark, folder), shingle_words=2)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of every document, learnt from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(read_documents(spark, folder), held_out)

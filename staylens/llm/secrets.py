@@ -152,10 +152,13 @@ def rule_spans(text: Column, rule: SecretRule, order: int) -> Column:
 def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES) -> DataFrame:
     """``doc_id``, ``text`` and ``secrets`` of every row: spans by start, then by order of the rules.
 
-    Reads only ``doc_id`` and ``text``. A missing text holds no secret. Rows that share an id, or
-    lack one, share their candidate kinds, but each text is matched on its own.
+    Reads only ``doc_id`` and ``text``, and returns the whole row as ``row``. A missing text holds
+    no secret. Rows that share an id, or lack one, share their candidate kinds, but each text is
+    matched on its own.
     """
-    texts = documents.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("key"))
+    texts = documents.select(
+        F.struct("*").alias("row"), "doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("key")
+    )
     indexed = tuple(rule for rule in rules if trigram_query(rule.pattern))
     joined = texts.join(candidate_rules(texts, indexed), "key", "left") if indexed else texts
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
@@ -164,7 +167,7 @@ def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES
         worth = F.array_contains("candidates", rule.kind) if rule in indexed else F.col("text").rlike(rule.pattern)
         found.append(F.when(worth, rule_spans(F.col("text"), rule, order)).otherwise(none))
     spans = reduce(lambda a, b: F.concat(a, b), found)
-    return joined.select("doc_id", "text", F.array_sort(spans).alias("secrets"))
+    return joined.select("row", "doc_id", "text", F.array_sort(spans).alias("secrets"))
 
 
 def count_kind(spans: Column, kind: str) -> Column:
@@ -177,8 +180,9 @@ def spans_digest(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def mask_secrets(found: DataFrame, mask: str = "[secret]") -> DataFrame:
-    """Put ``mask`` in place of every secret in ``text``; overlapping spans become one."""
+def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """The same rows with ``mask`` in place of every secret in ``text``; overlapping spans are one."""
+    found = find_secrets(documents)
     first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(done: Column, span: Column) -> Column:
@@ -190,4 +194,6 @@ def mask_secrets(found: DataFrame, mask: str = "[secret]") -> DataFrame:
         return F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text")))
 
     masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", first, step, finish)).otherwise(F.col("text"))
-    return found.withColumn("text", masked)
+    return found.select(masked.alias("masked"), "row").select(
+        *((F.col("masked") if name == "text" else F.col("row")[name]).alias(name) for name in documents.columns)
+    )
