@@ -10,7 +10,8 @@ from staylens.functions.numbers import (
     MEAN_PLACES,
     format_two_places,
     integral_divide,
-    mean_of_fixed_points,
+    mean_of_means,
+    mean_units,
     percent_units,
     round_ratio,
     round_ratio_units,
@@ -25,7 +26,8 @@ __all__ = [
     "diff_minutes",
     "format_two_places",
     "integral_divide",
-    "mean_of_fixed_points",
+    "mean_of_means",
+    "mean_units",
     "minute_index",
     "percent_units",
     "round_ratio",

@@ -7,8 +7,10 @@ rounded with integer arithmetic on ``decimal(38,0)`` values:
 
     round_half_away(n / d, p) = sign(n) * ((2 * |n| * 10**p + d) div (2 * d)) / 10**p
 
-which is exact for any counts Spark can hold. Means of per-group means are taken over each
-group's mean fixed at ``MEAN_PLACES`` decimals, again as integers.
+which is exact for any counts Spark can hold. For means of per-group means, each group's mean is cut
+to ``MEAN_PLACES`` decimals, again as an integer; the mean over ``k`` groups is then less than
+``k`` units too small in sum, and adding those ``k`` before the last division rounds exact halves
+away from zero.
 """
 
 from __future__ import annotations
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 
 EXACT = "decimal(38,0)"
 
-# Decimal places at which a group's mean is fixed before the mean over groups is taken.
-MEAN_PLACES = 12
+# Decimal places at which a group's mean is cut before the mean over groups is taken.
+MEAN_PLACES = 18
 
 
 def integral_divide(num: Column, den: Column) -> Column:
@@ -55,14 +57,27 @@ def percent_units(part: Column, whole: Column, places: int = 0) -> Column:
     return round_ratio_units(part.cast(EXACT) * F.lit(100), whole, places)
 
 
-def mean_of_fixed_points(units_sum: Column, groups: Column, places: int = 0) -> Column:
-    """Mean over ``groups`` values fixed at ``MEAN_PLACES`` decimals whose sum is ``units_sum``.
+def mean_units(total: Column, count: Column) -> Column:
+    """``total / count`` cut to ``MEAN_PLACES`` decimals, in units of 10**-MEAN_PLACES.
 
-    ``units_sum`` is the sum of ``round_ratio_units(x, y, MEAN_PLACES)`` over the groups; the
-    result is rounded half away from zero to ``places`` decimals, as a double.
+    The whole part and the fraction are divided apart, so neither outgrows a bigint; null when
+    ``count`` is not positive or either side is null.
     """
-    scale = F.lit(10**MEAN_PLACES).cast(EXACT)
-    return round_ratio(units_sum, groups.cast(EXACT) * scale, places)
+    n, d, scale = total.cast(EXACT), count.cast(EXACT), F.lit(10**MEAN_PLACES).cast(EXACT)
+    whole, fraction = integral_divide(n, d).cast(EXACT), integral_divide((n % d) * scale, d).cast(EXACT)
+    return F.when(d > 0, (whole * scale + fraction).cast(EXACT))
+
+
+def mean_of_means(units_sum: Column, groups: Column, places: int = 0) -> Column:
+    """Mean over ``groups`` means whose ``mean_units`` add up to ``units_sum``.
+
+    Rounded half away from zero to ``places`` decimals, as a double; null without groups.
+    """
+    n, k = units_sum.cast(EXACT), groups.cast(EXACT)
+    d, shift = (k * F.lit(10**MEAN_PLACES).cast(EXACT)).cast(EXACT), F.lit(10**places).cast(EXACT)
+    magnitude = integral_divide((F.abs(n) * F.lit(2) + k) * shift + d, d * F.lit(2))
+    value = F.when(k > 0, F.when(n < 0, -magnitude).otherwise(magnitude)).cast("double")
+    return value if places == 0 else value / F.lit(float(10**places))
 
 
 def format_two_places(units: Column) -> Column:

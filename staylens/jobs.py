@@ -242,7 +242,7 @@ def searches_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
     out = new_folder(spark, "searches_stream")
     enrich_searches_exactly_once(
-        spark, table_path(folder, "searches"), out + "/table", out + "/progress", max_files_per_batch=1
+        spark, table_path(folder, "searches"), out + "/table", out + "/progress"
     )
     return read_written(spark, out + "/table")
 
@@ -253,7 +253,7 @@ def contacts_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
     out = new_folder(spark, "contacts_stream")
     enrich_contacts_exactly_once(
-        spark, table_path(folder, "contacts"), out + "/table", out + "/progress", max_files_per_batch=1
+        spark, table_path(folder, "contacts"), out + "/table", out + "/progress"
     )
     return read_written(spark, out + "/table")
 

@@ -5,20 +5,7 @@ WITH enriched AS (
            CAST(date_diff('day', s.ds, s.ds_checkin) AS INTEGER)          AS estimated_time,
            CAST(date_diff('day', s.ds, s.ds_checkout) AS INTEGER)         AS checkout_minus_ds,
            CAST(date_diff('day', s.ds_checkin, s.ds_checkout) AS INTEGER) AS checkout_minus_checkin,
-           CAST(CASE WHEN n_nights IS NULL THEN 0
-                         WHEN n_nights BETWEEN 1 AND 30 THEN 1
-                         WHEN n_nights BETWEEN 31 AND 60 THEN 2
-                         WHEN n_nights BETWEEN 61 AND 90 THEN 3
-                         WHEN n_nights BETWEEN 91 AND 120 THEN 4
-                         WHEN n_nights BETWEEN 121 AND 150 THEN 5
-                         WHEN n_nights BETWEEN 151 AND 180 THEN 6
-                         WHEN n_nights BETWEEN 181 AND 210 THEN 7
-                         WHEN n_nights BETWEEN 211 AND 240 THEN 8
-                         WHEN n_nights BETWEEN 241 AND 270 THEN 9
-                         WHEN n_nights BETWEEN 271 AND 300 THEN 10
-                         WHEN n_nights BETWEEN 301 AND 330 THEN 11
-                         WHEN n_nights BETWEEN 331 AND 360 THEN 12
-                     ELSE 13 END AS INTEGER)                                AS months_to_rent
+           CAST(CASE WHEN n_nights IS NULL THEN 0 WHEN n_nights BETWEEN 1 AND 360 THEN (n_nights + 29) // 30 ELSE 13 END AS INTEGER)                                AS months_to_rent
     FROM searches AS s
 )
 SELECT ds, id_user, ds_checkin, ds_checkout, n_searches, n_nights, n_guests_min, n_guests_max, origin_country, filter_price_min, filter_price_max, filter_room_types_corrected, filter_neighborhoods, estimated_time, checkout_minus_ds, checkout_minus_checkin, months_to_rent FROM enriched

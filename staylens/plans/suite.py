@@ -36,10 +36,12 @@ Report = Callable[[DataFrame, DataFrame, DataFrame, DataFrame, DataFrame, DataFr
 # Every report of the analysis, as a function of (enriched searches, raw contacts, enriched
 # contacts, base, profile of the base, conversion profile), in the order of the questions.
 REPORTS: dict[str, Report] = {
+    "searches_by_date": lambda s, c, ce, b, p, v: profiling.searches_by_date(s),
     "searches_duplicates": lambda s, c, ce, b, p, v: profiling.searches_duplicates(s),
     "searches_count": lambda s, c, ce, b, p, v: profiling.searches_count(s),
     "searches_valid_count": lambda s, c, ce, b, p, v: profiling.searches_valid_count(s),
     "searches_with_country": lambda s, c, ce, b, p, v: profiling.searches_with_country(b),
+    "contacts_list": lambda s, c, ce, b, p, v: profiling.contacts_list(ce),
     "contacts_duplicates": lambda s, c, ce, b, p, v: profiling.contacts_duplicates(ce),
     "contacts_count": lambda s, c, ce, b, p, v: profiling.contacts_count(c),
     "reply_time_by_month": lambda s, c, ce, b, p, v: replies.reply_time_by_month(ce),
@@ -47,15 +49,20 @@ REPORTS: dict[str, Report] = {
     "booking_funnel_by_month": lambda s, c, ce, b, p, v: bookings.booking_funnel_by_month(c),
     "top_hosts_by_inquiries": lambda s, c, ce, b, p, v: bookings.top_hosts_by_inquiries(c),
     "country_search_summary": lambda s, c, ce, b, p, v: demand.country_search_summary(p),
+    "searches_per_country": lambda s, c, ce, b, p, v: demand.searches_per_country(p),
     "country_search_share": lambda s, c, ce, b, p, v: demand.country_search_share(p),
     "lead_time_by_country": lambda s, c, ce, b, p, v: demand.lead_time_by_country(p),
     "lead_time_all_countries": lambda s, c, ce, b, p, v: demand.lead_time_all_countries(p),
     "lead_time_quantiles_approx": lambda s, c, ce, b, p, v: demand.lead_time_quantiles_approx(b),
     "searchers_per_country_approx": lambda s, c, ce, b, p, v: demand.searchers_per_country_approx(b),
     "room_type_ranking": lambda s, c, ce, b, p, v: room_types.room_type_ranking(p),
+    "room_type_top": lambda s, c, ce, b, p, v: room_types.room_type_top(p),
+    "room_type_others": lambda s, c, ce, b, p, v: room_types.room_type_others(p),
     "room_type_mix": lambda s, c, ce, b, p, v: room_types.room_type_mix(p),
     "room_type_mix_all": lambda s, c, ce, b, p, v: room_types.room_type_mix_all(p),
     "nights_range": lambda s, c, ce, b, p, v: stays.nights_range(p),
+    "stay_buckets_focus": lambda s, c, ce, b, p, v: stays.stay_buckets_focus(p),
+    "stay_buckets_rest": lambda s, c, ce, b, p, v: stays.stay_buckets_rest(p),
     "stay_buckets_all": lambda s, c, ce, b, p, v: stays.stay_buckets_all(p),
     "stay_buckets_by_lead_time": lambda s, c, ce, b, p, v: stays.stay_buckets_by_lead_time(b),
     "nights_stats_focus": lambda s, c, ce, b, p, v: stays.nights_stats_focus(p),
@@ -67,6 +74,7 @@ REPORTS: dict[str, Report] = {
     "nights_long_stay": lambda s, c, ce, b, p, v: stays.nights_long_stay(p),
     "neighborhood_demand": lambda s, c, ce, b, p, v: neighborhoods.neighborhood_demand(b),
     "search_contact_rows": lambda s, c, ce, b, p, v: conversion.search_contact_rows(b, c),
+    "search_contact_pair_list": lambda s, c, ce, b, p, v: conversion.search_contact_pair_list(b, c),
     "search_contact_pairs": lambda s, c, ce, b, p, v: conversion.pairs_total(v),
     "orders_per_country": lambda s, c, ce, b, p, v: conversion.orders_per_country_of(v),
     "conversion_by_volume": lambda s, c, ce, b, p, v: conversion.conversion_by_volume_of(v),
@@ -103,7 +111,7 @@ def run_report_suite(
     contacts = read_contacts(spark, source)
 
     base_path = f"{dest}/base"
-    write_table(prepare.search_base(searches, read_countries(spark, source)), base_path, ["country"])
+    write_table(prepare.search_base(searches, read_countries(spark, source)), base_path)
     base = read_written(spark, base_path)
     profile_path = f"{dest}/base_profile"
     write_table(prepare.search_profile(base), profile_path)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,14 +108,16 @@ def add_columns(df: DataFrame, columns: dict[str, T.DataType | str]) -> DataFram
     return df.withColumns({name: F.lit(None).cast(kind) for name, kind in columns.items()})
 
 
-def stream_source(path: str) -> tuple[str, str | None]:
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """Folder to watch and file-name filter for a streamed table at ``path``.
 
     A table stored as a single file is watched through its folder with a filter on its name;
-    a table stored as a folder is watched whole. Only local paths are checked for being a file,
-    so on remote storage a streamed table must be a folder, as arriving tables are.
+    a table stored as a folder is watched whole. The path's own file system says
+    which it is, so both work on any storage that Spark reads.
     """
     path = path.rstrip("/")
-    if os.path.isfile(path):
-        return os.path.dirname(path), os.path.basename(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if system.exists(place) and system.getFileStatus(place).isFile():
+        return path.rpartition("/")[0], place.getName()
     return path, None

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from staylens import jobs
+from staylens.plans import report_sql_names
 from staylens.plans.suite import REPORTS
 from staylens.sources import read_written
 
@@ -27,3 +28,8 @@ def test_suite_reports_equal_single_jobs(spark, data_root):
         assert bag(written) == bag(expected), name
     assert index["searches_base"][0] == jobs.searches_base(spark, folder).count()
     assert index["searches_enriched"][0] == jobs.searches_count(spark, folder).first()[0]
+
+
+def test_suite_has_every_report_with_plain_sql():
+    tables = {"searches_enrich", "contacts_enrich", "searches_base"}
+    assert {name for name in report_sql_names() if not name.endswith(("_stream", "_stream_enrich"))} - tables <= set(REPORTS)
