@@ -4,11 +4,12 @@ Each set of shingles has a signature of coordinates, each the least of its shing
 its own; two sets agree on a coordinate with a probability equal to their similarity. Sets are
 posted under their coordinates' values, three neighbouring coordinates at a time, since one alone
 brings together too much that is unlike. Within a posting list agreeing coordinates are counted.
-A set is paired with the most alike one before it, and then only with those that the chosen ones
-don't stand for, as they are themselves alike: groups stay connected without all their pairs.
 
-Pairs are then confirmed on the full sets, and the confirmed links joined up. Documents with equal
-sets are taken as one from the start.
+Groups are found without all their pairs. First each set is paired with the most alike one before it
+in the list; these pairs are confirmed on the full sets and the links joined up. What may still be
+missing are links between different groups, so a second pass skips all pairs within a group, and
+pairs each set with the most alike ones of every other group in the list. Documents with equal sets
+are taken as one from the start.
 """
 
 from __future__ import annotations
@@ -29,10 +30,8 @@ POSTS, TOGETHER = 16, 3
 COORDINATES = POSTS * TOGETHER
 #: Agreeing coordinates at which a pair is worth confirming: 0.8 gives fewer once in 100,000 times.
 MATCHES = 26
-#: Agreeing coordinates at which one set stands for another.
-STANDS_FOR = 41
-#: Agreeing coordinates at which a pair is all but sure to be confirmed.
-SURE = 44
+#: Members of another group that a set is compared with, in each posting list.
+PER_GROUP = 3
 #: Sets of a posting list that are compared with each other at a time.
 BLOCK = 2048
 SET_BYTES = 5
@@ -101,62 +100,73 @@ def describe_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, posts array<long>, coordinates binary")
 
 
-def choose_pairs(coordinates: np.ndarray, sizes: np.ndarray, least_percent: int) -> list[tuple[int, int]]:
-    """Pairs of rows of one posting list that keep its groups connected."""
-    pairs = []
+def choose_pairs(coordinates: np.ndarray, sizes: np.ndarray, groups: np.ndarray | None, least_percent: int) -> list[tuple[int, int]]:
+    """Pairs of rows of one posting list worth confirming.
+
+    Without ``groups``, each row with the most alike one before it, and each row that has any such
+    pair with itself. With them, each row with the most alike ones of every other group.
+    """
+    pairs, paired = [], np.zeros(len(coordinates), bool)
+    if groups is not None and (groups == groups[0]).all():
+        return pairs
     for at in range(1, len(coordinates)):
-        matches = (coordinates[:at] == coordinates[at]).sum(1)
-        near = np.flatnonzero(matches >= MATCHES)
-        small, large = np.minimum(sizes[near], sizes[at]), np.maximum(sizes[near], sizes[at])
-        near = near[100 * small >= least_percent * large]
-        near = near[np.argsort(-matches[near], kind="stable")]
-        spoken_for = np.zeros(len(near), np.int64)
-        while len(near):
-            chosen = near[0]
-            pairs.append((at, int(chosen)))
-            alike = (coordinates[near] == coordinates[chosen]).sum(1) >= STANDS_FOR
-            # A pair that may yet turn out unlike speaks for others a third as much as a sure one.
-            spoken_for += alike * (3 if matches[chosen] >= SURE else 1)
-            spoken_for[0] = 3
-            near, spoken_for = near[spoken_for < 3], spoken_for[spoken_for < 3]
-    return pairs
-
-
-def candidate_pairs(sets: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs ``a`` and ``b`` of set ids worth confirming."""
+        earlier = np.arange(at) if groups is None else np.flatnonzero(groups[:at] != groups[at])
+        matches = (coordinates[earlier] == coordinates[at]).sum(1)
+        small, large = np.minimum(sizes[earlier], sizes[at]), np.maximum(sizes[earlier], sizes[at])
+        alike = (matches >= MATCHES) & (100 * small >= least_percent * large)
+        near, matches = earlier[alike], matches[alike]
+        if not len(near):
+            continue
+        if groups is None:
+            paired[near] = paired[at] = True
+            pairs.append((at, int(near[matches.argmax()])))
+            continue
+        taken: dict[int, int] = {}
+        for other in near[np.argsort(-matches, kind="stable")].tolist():
+            if taken.setdefault(groups[other], 0) < PER_GROUP:
+                taken[groups[other]] += 1
+                pairs.append((at, other))
+    return pairs + [(at, at) for at in np.flatnonzero(paired).tolist()]
+
+
+def candidate_pairs(sets: DataFrame, least_percent: int, grouped: bool = False) -> DataFrame:
+    """Pairs ``a`` and ``b`` of set ids worth confirming; if ``grouped``, between different ``component``."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        post, ids, sizes, rows = None, [], [], []
+        post, members = None, []
 
         def close() -> Iterator[tuple[int, int]]:
-            if len(ids) > 1:
+            if len(members) > 1:
+                ids, sizes, rows, groups = zip(*members, strict=True)
                 table = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, COORDINATES)
-                for one, other in choose_pairs(table, np.array(sizes), least_percent):
+                for one, other in choose_pairs(table, np.array(sizes), np.array(groups) if grouped else None, least_percent):
                     yield ids[one], ids[other]
 
+        def table(found: list[tuple[int, int]]) -> pa.RecordBatch:
+            ids = np.array(found, np.int64).reshape(-1, 2)
+            return pa.record_batch([pa.array(ids[:, 0]), pa.array(ids[:, 1])], names=["a", "b"])
+
         for batch in batches:
             found = []
-            for key, set_id, size, row in zip(*(batch[name].to_pylist() for name in ("post", "set_id", "n_shingles", "coordinates")), strict=True):
-                if key != post or len(ids) >= BLOCK:
+            posts, *columns = (column.to_pylist() for column in batch.columns)
+            for key, member in zip(posts, zip(*columns, strict=True), strict=True):
+                if key != post or len(members) >= BLOCK:
                     found += close()
                     # A long list goes on with the first sets of the last block, which tie the blocks.
-                    keep = BLOCK // 8 if key == post else 0
-                    post, ids, sizes, rows = key, ids[:keep], sizes[:keep], rows[:keep]
-                ids.append(set_id)
-                sizes.append(size)
-                rows.append(row)
-            yield pa.record_batch([pa.array(c, pa.int64()) for c in (list(zip(*found, strict=True)) or [[], []])], names=["a", "b"])
-        found = list(close())
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in (list(zip(*found, strict=True)) or [[], []])], names=["a", "b"])
-
-    posted = sets.select(F.explode("posts").alias("post"), "set_id", "n_shingles", "coordinates")
+                    post, members = key, members[: BLOCK // 8] if key == post else []
+                members.append(member)
+            yield table(found)
+        yield table(list(close()))
+
+    component = "component" if grouped else F.lit(0).cast("long").alias("component")
+    posted = sets.select(F.explode("posts").alias("post"), "set_id", "n_shingles", "coordinates", component)
     listed = posted.repartition("post").sortWithinPartitions("post", "coordinates", "set_id")
     pairs = listed.mapInArrow(pair, "a long, b long")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def confirm_pairs(pairs: DataFrame, documents: DataFrame, shingle_words: int, least_percent: int) -> DataFrame:
-    """The pairs whose full sets share at least ``least_percent`` of their union."""
+def full_sets(wanted: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
+    """``set_id`` and all ``shingles`` of the sets in ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -166,6 +176,15 @@ def confirm_pairs(pairs: DataFrame, documents: DataFrame, shingle_words: int, le
             ids, data = zip(*found, strict=True) if found else ([], [])
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(data, pa.binary())], names=["set_id", "shingles"])
 
+    texts = documents.select(F.col("text").cast("binary").alias("text"))
+    found = texts.mapInArrow(sets, "set_id long, shingles binary")
+    # Nothing bounds how many sets are wanted, so they are never broadcast.
+    return found.join(wanted.hint("merge"), "set_id", "left_semi").dropDuplicates(["set_id"])
+
+
+def confirm_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """The pairs whose full sets share at least ``least_percent`` of their union."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             alike = []
@@ -179,14 +198,8 @@ def confirm_pairs(pairs: DataFrame, documents: DataFrame, shingle_words: int, le
                 alike.append(100 * shared >= least_percent * (both - shared))
             yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    spark = documents.sparkSession
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    path = new_folder(spark, "sets")
-    texts = documents.select(F.col("text").cast("binary").alias("text"))
-    write_table(texts.mapInArrow(sets, "set_id long, shingles binary").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), path)
-    table = read_written(spark, path)
-    first = pairs.join(table.select(F.col("set_id").alias("a"), F.col("shingles").alias("one")), "a")
-    second = first.join(table.select(F.col("set_id").alias("b"), F.col("shingles").alias("other")), "b")
+    first = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("one")), "a")
+    second = first.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("other")), "b")
     return second.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
@@ -198,12 +211,22 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = 5, least_pe
     nothing. Of rows that repeat the kept id and text, all are kept; a missing id comes last.
     """
     spark = documents.sparkSession
-    described_path, pairs_path = new_folder(spark, "signatures"), new_folder(spark, "pairs")
-    write_table(describe_sets(documents, shingle_words), described_path)
-    described = read_written(spark, described_path)
+
+    def written(table: DataFrame, label: str) -> DataFrame:
+        path = new_folder(spark, label)
+        write_table(table, path)
+        return read_written(spark, path)
+
+    described = written(describe_sets(documents, shingle_words), "signatures")
     different = described.filter("set_id is not null").dropDuplicates(["set_id"])
-    write_table(candidate_pairs(different, least_percent), pairs_path)
-    links = confirm_pairs(read_written(spark, pairs_path), documents, shingle_words, least_percent)
+    pairs = written(candidate_pairs(different, least_percent), "pairs")
+    near = pairs.filter("a = b").select(F.col("a").alias("set_id"))
+    sets = written(full_sets(near, documents, shingle_words), "sets")
+    links = written(confirm_pairs(pairs.filter("a != b"), sets, least_percent), "links")
+    first = connected_components(links).withColumnRenamed("node", "set_id")
+    ungrouped = different.join(near, "set_id").join(first, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    between = candidate_pairs(ungrouped, least_percent, grouped=True).join(pairs, ["a", "b"], "left_anti")
+    links = links.unionByName(confirm_pairs(between, sets, least_percent))
     joined = connected_components(links).withColumnRenamed("node", "set_id")
     rows = described.select("doc_id", "n_shingles", "set_id").join(joined, "set_id", "left")
     rows = rows.withColumn("component", F.coalesce("component", "set_id"))
