@@ -47,7 +47,7 @@ def test_salted_join_equals_plain_join(spark):
     rdf = spark.createDataFrame([(u, d, j) for j, (u, d) in enumerate(right)], "id_user string, cday date, j int")
     later = F.col("cday") >= F.col("ds")
     # A tiny hot share makes several users hot, so their rows are split over many salts.
-    salted = salted_join(ldf, rdf, ["id_user"], later, hot_share=0.05, max_splits=8, min_rows=1)
+    salted = salted_join(ldf, rdf, ["id_user"], later, hot_share=0.05, min_rows=1)
     plain = ldf.join(rdf, ["id_user"], "inner").where(later)
     cols = ["id_user", "ds", "grp", "i", "cday", "j"]
     assert Counter(map(tuple, salted.select(cols).collect())) == Counter(map(tuple, plain.select(cols).collect()))
@@ -69,11 +69,11 @@ def test_salted_join_splits_hot_keys_of_either_side(spark, hot_side):
     ldf = spark.createDataFrame(left, "id_user string, ds date, i int")
     rdf = spark.createDataFrame(right, "id_user string, cday date, j int")
     later = F.col("cday") >= F.col("ds")
-    salted = salted_join(ldf, rdf, ["id_user"], later, hot_share=0.1, max_splits=6, min_rows=1)
+    salted = salted_join(ldf, rdf, ["id_user"], later, hot_share=0.1, min_rows=1)
     from staylens.operators import hot_keys
 
     for df, side in ((ldf, "left"), (rdf, "right")):
-        found = {r.id_user for r in hot_keys(df, ["id_user"], hot_share=0.1, max_splits=6, min_rows=1).collect()}
+        found = {r.id_user for r in hot_keys(df, ["id_user"], hot_share=0.1, min_rows=1).collect()}
         assert found == ({"hot"} if hot_side in (side, "both") else set())
     expected = Counter(
         (u, d, i, c, j) for (u, d, i) in left for (v, c, j) in right
@@ -83,6 +83,18 @@ def test_salted_join_splits_hot_keys_of_either_side(spark, hot_side):
     assert got == expected
 
 
+def test_identical_rows_of_a_hot_key_reach_all_splits(spark):
+    from staylens.operators.skew import spread_rows
+
+    same = spark.range(100_000).select(F.lit("hot").alias("id_user"), F.lit("X").alias("grp"))
+    hot = spark.createDataFrame([("hot", 500, 1)], "id_user string, _b int, _o int")
+    spread = spread_rows(same, hot, ["id_user"], "_b", "_o").groupBy("_s_b").count()
+    sizes = [r["count"] for r in spread.collect()]
+    assert len(sizes) == 500 and sum(sizes) == 100_000 and max(sizes) < 400
+    single = spark.createDataFrame([("hot", dt.date(2025, 1, 1))], "id_user string, cday date")
+    assert salted_join(same, single, ["id_user"], min_rows=200).count() == 100_000
+
+
 def test_heavy_user_with_a_third_of_rows(spark):
     """One searcher holds a third of the searches and sends many inquiries; every count stays exact."""
     import duckdb
