@@ -20,6 +20,7 @@ from staylens.sources import (
     table_path,
     write_table,
 )
+from staylens.sources.storage import run_folder
 
 
 def _searches(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,44 +237,48 @@ def conversion_by_rate(spark: SparkSession, folder: str) -> DataFrame:
 # Streams ------------------------------------------------------------------------------------
 
 
-def searches_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
+# Each of these jobs starts afresh unless it is given the name of a run. A named run keeps its table
+# and its progress: called again, it reads only the files that have arrived since.
+
+
+def searches_stream_enrich(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Enrich searches as a stream until caught up; return the enriched table so far."""
     from staylens.streaming import enrich_searches_exactly_once
 
-    out = new_folder(spark, "searches_stream")
+    out = run_folder(spark, "searches_stream", run)
     enrich_searches_exactly_once(
         spark, table_path(folder, "searches"), out + "/table", out + "/progress"
     )
     return read_written(spark, out + "/table")
 
 
-def contacts_stream_enrich(spark: SparkSession, folder: str) -> DataFrame:
+def contacts_stream_enrich(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Enrich contacts as a stream until caught up; return the enriched table so far."""
     from staylens.streaming import enrich_contacts_exactly_once
 
-    out = new_folder(spark, "contacts_stream")
+    out = run_folder(spark, "contacts_stream", run)
     enrich_contacts_exactly_once(
         spark, table_path(folder, "contacts"), out + "/table", out + "/progress"
     )
     return read_written(spark, out + "/table")
 
 
-def country_search_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+def country_search_counts_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Count valid searches per country as a stream until caught up; return the counts."""
     from staylens.streaming import latest_counts, run_country_counts
 
-    out = new_folder(spark, "country_counts_stream")
+    out = run_folder(spark, "country_counts_stream", run)
     run_country_counts(
         spark, table_path(folder, "searches"), read_countries(spark, folder), out + "/table", out + "/progress"
     )
     return latest_counts(spark, out + "/table")
 
 
-def orders_per_country_stream(spark: SparkSession, folder: str) -> DataFrame:
+def orders_per_country_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Count order pairs per country from two streams until caught up; return the counts."""
     from staylens.streaming import orders_so_far, run_orders_per_country
 
-    out = new_folder(spark, "orders_stream")
+    out = run_folder(spark, "orders_stream", run)
     run_orders_per_country(
         spark,
         table_path(folder, "searches"),
@@ -302,6 +307,14 @@ def conversion_by_stay_bucket(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.conversion_by_stay_bucket(_base(spark, folder), _raw_contacts(spark, folder))
 
 
+def demand_by_nights(spark: SparkSession, folder: str) -> DataFrame:
+    return stays.demand_by_nights(_searches(spark, folder), _raw_contacts(spark, folder))
+
+
+def short_stay_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    return conversion.short_stay_conversion(_base(spark, folder), _raw_contacts(spark, folder))
+
+
 def inquiry_lag_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return conversion.inquiry_lag_by_country(_base(spark, folder), _raw_contacts(spark, folder))
 

@@ -81,6 +81,8 @@ REPORTS: dict[str, Report] = {
     "conversion_by_rate": lambda s, c, ce, b, p, v: conversion.conversion_by_rate_of(v),
     "conversion_by_stay_bucket": lambda s, c, ce, b, p, v: conversion.conversion_by_stay_bucket_of(v),
     "inquiry_lag_by_country": lambda s, c, ce, b, p, v: conversion.inquiry_lag_by_country(b, c),
+    "demand_by_nights": lambda s, c, ce, b, p, v: stays.demand_by_nights(s, c),
+    "short_stay_conversion": lambda s, c, ce, b, p, v: conversion.short_stay_conversion(b, c),
     "contacts_without_search": lambda s, c, ce, b, p, v: conversion.contacts_without_search(s, c),
 }
 

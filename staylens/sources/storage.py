@@ -38,6 +38,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/staylens/{label}-{uuid.uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, label: str, run: str | None = None) -> str:
+    """The folder of the run named ``run``, the same at every call; a new one without a name."""
+    return f"{scratch_root(spark)}/staylens/{label}-run-{run}" if run else new_folder(spark, label)
+
+
 def write_table(df: DataFrame, path: str, sort_within: list[str] | None = None) -> None:
     """Write ``df`` as Parquet to ``path``, which must not exist yet.
 

@@ -9,17 +9,19 @@ all rows keeps one entry per distinct day. When new rows of a user arrive, the n
     new searches x (all contacts on or after their day)
   + old searches x (new contacts on or after their day)
 
-computed with sorted day arrays. Each batch appends (country, new pairs) through the file sink,
-which with the checkpoint is exactly-once; the result is the sum per country.
+computed with sorted day arrays. Each batch writes one row per country with its new pairs, tagged with
+the batch's number, so that one written twice counts once; the result is the sum per country.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from staylens.functions.dates import epoch_day
 from staylens.plans.prepare import enrich_searches, search_base
 from staylens.sources import CONTACTS_SCHEMA, SEARCHES_SCHEMA
+from staylens.streaming.counts import write_batch_counts
 from staylens.streaming.enrich import FILES_PER_BATCH, file_stream
 
 # The per-user function runs in Python workers; shipping this module's code with it means
@@ -45,6 +48,8 @@ STATE_SCHEMA = (
     "contact_days array<int>, contact_counts array<long>"
 )
 OUTPUT_SCHEMA = "country string, new_orders long"
+# Events a task folds at a time; bounds its memory only.
+FOLDED_EVENTS = 200_000
 
 
 def order_events(searches_stream: DataFrame, contacts_stream: DataFrame, countries: DataFrame) -> DataFrame:
@@ -61,13 +66,36 @@ def order_events(searches_stream: DataFrame, contacts_stream: DataFrame, countri
     return searches.unionByName(contacts)
 
 
-def _parse_events(events: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Days, is-search flags and search countries (None for contacts) of encoded events."""
-    parts = [e.partition("|") for e in events]
-    days = np.fromiter((int(p[0]) for p in parts), dtype=np.int64, count=len(parts))
-    is_search = np.fromiter((p[1] == "|" for p in parts), dtype=bool, count=len(parts))
-    countries = np.array([p[2] if p[1] else None for p in parts], dtype=object)
-    return days, is_search, countries
+def fold_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Equal events of a user as one, written "<how many>|<event>", before they leave their task.
+
+    A user with a large share of all rows thus sends on few of them.
+    """
+
+    def folded(held: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        counted = pa.Table.from_batches(held).group_by(["id_user", "event"]).aggregate([([], "count_all")])
+        events = pc.binary_join_element_wise(counted["count_all"].cast(pa.string()), counted["event"], "|")
+        return pa.table({"id_user": counted["id_user"], "event": events}).to_batches()
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= FOLDED_EVENTS:
+            yield from folded(held)
+            held, size = [], 0
+    if held:
+        yield from folded(held)
+
+
+def _parse_events(events: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Days, counts, is-search flags and search countries (None for contacts) of folded events."""
+    parts = [e.split("|", 2) for e in events]
+    counts = np.fromiter((int(p[0]) for p in parts), dtype=np.int64, count=len(parts))
+    days = np.fromiter((int(p[1]) for p in parts), dtype=np.int64, count=len(parts))
+    is_search = np.fromiter((len(p) == 3 for p in parts), dtype=bool, count=len(parts))
+    countries = np.array([p[2] if len(p) == 3 else None for p in parts], dtype=object)
+    return days, counts, is_search, countries
 
 
 def _later_counts(days: np.ndarray, counts: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -113,17 +141,17 @@ def _new_pairs(
     new_c_days = np.zeros(0, dtype=np.int64)
     new_c_counts = np.zeros(0, dtype=np.int64)
     for pdf in batches:
-        days, is_search, countries = _parse_events(pdf["event"].tolist())
+        days, counts, is_search, countries = _parse_events(pdf["event"].tolist())
         countries = countries[is_search]
         new_s_days, new_s_countries, new_s_counts = _sum_by_day_country(
             np.concatenate([new_s_days, days[is_search]]),
             np.concatenate([new_s_countries, countries]),
-            np.concatenate([new_s_counts, np.ones(len(countries), dtype=np.int64)]),
+            np.concatenate([new_s_counts, counts[is_search]]),
         )
         contact_days = days[~is_search]
         new_c_days, new_c_counts = _sum_by_day(
             np.concatenate([new_c_days, contact_days]),
-            np.concatenate([new_c_counts, np.ones(len(contact_days), dtype=np.int64)]),
+            np.concatenate([new_c_counts, counts[~is_search]]),
         )
 
     if state.exists:
@@ -173,16 +201,33 @@ def _new_pairs(
 
 def new_orders_stream(events: DataFrame) -> DataFrame:
     """Streaming (country, new_orders): pairs completed by each micro-batch's new rows."""
-    return events.groupBy("id_user").applyInPandasWithState(
+    return events.mapInArrow(fold_events, EVENT_SCHEMA).groupBy("id_user").applyInPandasWithState(
         _new_pairs, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
+def write_new_orders(dest: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer of each batch's new pairs, one row per country.
+
+    They go into one file, so that an attempt is written whole or not at all.
+    """
+    write_counts = write_batch_counts(dest)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        per_country = batch.groupBy("country").agg(F.sum("new_orders").alias("new_orders"))
+        write_counts(per_country.coalesce(1), batch_id)
+
+    return write
+
+
 def orders_so_far(spark: SparkSession, dest: str) -> DataFrame:
-    """The current result: order pairs per country with at least one."""
-    written = spark.read.parquet(dest)
+    """The current result: order pairs per country with at least one.
+
+    A batch redone after a restart was written twice with the same counts; it counts once.
+    """
+    batches = spark.read.parquet(dest).groupBy("batch_id", "country").agg(F.max("new_orders").alias("new_orders"))
     return (
-        written.groupBy("country")
+        batches.groupBy("country")
         .agg(F.sum("new_orders").alias("num_orders"))
         .where(F.col("num_orders") > 0)
     )
@@ -203,13 +248,13 @@ def run_orders_per_country(
     contacts = file_stream(spark, contacts_source, CONTACTS_SCHEMA, max_files_per_batch)
     pairs = new_orders_stream(order_events(searches, contacts, countries))
     writer = (
-        pairs.writeStream.format("parquet")
-        .outputMode("append")
+        pairs.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
+        .foreachBatch(write_new_orders(dest))
     )
     if until_caught_up:
         writer = writer.trigger(availableNow=True)
-    query = writer.start(dest)
+    query = writer.start()
     if until_caught_up:
         query.awaitTermination()
     return query

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from staylens.streaming import (
     run_country_counts,
     run_orders_per_country,
 )
+from staylens.streaming.orders import EVENT_SCHEMA, fold_events, write_new_orders
 
 
 @pytest.fixture(scope="module")
@@ -92,6 +94,42 @@ def test_stream_jobs_equal_batch_jobs(spark, arriving):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
+@pytest.mark.parametrize(
+    "name", ["searches_stream_enrich", "contacts_stream_enrich", "country_search_counts_stream", "orders_per_country_stream"]
+)
+def test_named_run_goes_on_where_it_stopped(spark, arriving, name):
+    folder, work, waves = arriving
+    source = f"{work}/named_{name}"
+    read_countries(spark, folder).write.parquet(f"{source}/countries.parquet")
+    run = f"{name}-{uuid.uuid4().hex}"
+    for searches, contacts in waves:
+        land(spark, searches, f"{source}/searches.parquet")
+        land(spark, contacts, f"{source}/contacts.parquet")
+        streamed = getattr(jobs, name)(spark, source, run=run)
+    whole = getattr(jobs, name)(spark, folder)
+    assert streamed.exceptAll(whole).count() == 0 and whole.exceptAll(streamed).count() == 0
+
+
+def test_orders_of_a_repeated_batch_count_once(spark, arriving):
+    _, work, _ = arriving
+    write = write_new_orders(f"{work}/repeated")
+    batch = spark.createDataFrame([("A", 2), ("A", 3), ("B", 1)], "country string, new_orders long")
+    for batch_id in (0, 1, 1):
+        write(batch, batch_id)
+    assert {tuple(r) for r in orders_so_far(spark, f"{work}/repeated").collect()} == {("A", 10), ("B", 2)}
+
+
+def test_equal_events_leave_their_task_as_one(spark):
+    # One made-up user holds a third of all events.
+    events = spark.range(30_000, numPartitions=3).selectExpr(
+        "if(id % 3 = 0, 'heavy', concat('u', id)) AS id_user", "if(id % 2 = 0, '5|A|b', '6') AS event"
+    )
+    folded = events.mapInArrow(fold_events, EVENT_SCHEMA)
+    heavy = folded.where("id_user = 'heavy'").collect()
+    assert len(heavy) == 6 and sum(int(r.event.split("|")[0]) for r in heavy) == 10_000
+    assert folded.count() == 20_006
+
+
 class _HeldState:
     """Stands in for a group's saved state between calls of the per-user function."""
 
@@ -130,7 +168,7 @@ def test_per_user_state_matches_brute_force_over_many_batches():
             pdf = pd.DataFrame(
                 {
                     "id_user": "u",
-                    "event": [f"{r[0]}|{r[1]}" if r[2] else str(r[0]) for r in batch],
+                    "event": [f"1|{r[0]}|{r[1]}" if r[2] else f"1|{r[0]}" for r in batch],
                 }
             )
             half = rng.randint(0, len(pdf))
