@@ -113,28 +113,32 @@ def following(rows: DataFrame) -> DataFrame:
     return ranked.join(after, F.col("next_rank") == (F.col("rank") + 1) % F.col("total")).drop("place", "part", "start", "total", "rank", "next_rank")
 
 
-def with_edited_text(documents: DataFrame) -> DataFrame:
-    """Every different row with its ``edited`` text: the last third replaced by the next text's start.
+def ring_of_texts(texts: DataFrame) -> DataFrame:
+    """Every different ``id`` and ``hash`` of ``texts``, without the text, written to the shared folder.
 
-    Returns ``id``, ``hash`` (of the text), ``text``, ``edited``, ``copies`` and the next row's
-    ``next_id`` and ``next_hash``. Texts are dealt out once, by id and hash, and only the part that
-    the edit takes is sent on.
+    With its number of ``copies``, the characters that an edit ``cut``s, and the next row's ``next_id``
+    and ``next_hash``.
     """
-    spark = documents.sparkSession
-    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = texts.withColumn("hash", F.xxhash64("text"))
-    links_path = new_folder(spark, "links")
+    path = new_folder(texts.sparkSession, "links")
     cut = F.floor(F.length("text") / 3).cast("int").alias("cut")
-    write_table(following(texts.select("id", "hash", cut).distinct()), links_path)
-    links = read_written(spark, links_path)
-    rows = texts.groupBy("id", "hash").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    takers = links.select(F.col("id").alias("to_id"), F.col("hash").alias("to_hash"), "cut", F.col("next_id").alias("id"), F.col("next_hash").alias("hash"))
+    write_table(following(texts.groupBy("id", "hash", cut).agg(F.count("*").alias("copies"))), path)
+    return read_written(texts.sparkSession, path)
+
+
+def with_edited_text(texts: DataFrame, ring: DataFrame) -> DataFrame:
+    """``id``, ``hash``, ``text`` and ``edited`` text: the last third replaced by the next text's start.
+
+    Texts are dealt out by id and hash, and only the part that the edit takes is sent on. Whatever
+    else belongs to a row stays in ``ring``: every use of the texts then asks for the same columns,
+    and Spark deals them out once for all.
+    """
+    rows = texts.groupBy("id", "hash").agg(F.first("text").alias("text"))
+    takers = ring.select(F.col("id").alias("to_id"), F.col("hash").alias("to_hash"), "cut", F.col("next_id").alias("id"), F.col("next_hash").alias("hash"))
     parts = rows.join(takers, ["id", "hash"]).select(
-        F.col("id").alias("next_id"), F.col("hash").alias("next_hash"), F.substring("text", F.lit(1), F.col("cut")).alias("part"),
-        "cut", F.col("to_id").alias("id"), F.col("to_hash").alias("hash"),
+        F.substring("text", F.lit(1), F.col("cut")).alias("part"), "cut", F.col("to_id").alias("id"), F.col("to_hash").alias("hash")
     )
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - F.col("cut")), F.col("part")).alias("edited")
-    return rows.join(parts, ["id", "hash"]).select("id", "hash", "text", edited, "copies", "next_id", "next_hash")
+    return rows.join(parts, ["id", "hash"]).select("id", "hash", "text", edited)
 
 
 def compare_with_edits(documents: DataFrame) -> DataFrame:
@@ -145,14 +149,16 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     one in that order and give equal rows.
     """
     spark = documents.sparkSession
-    both = with_edited_text(documents)
+    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = texts.withColumn("hash", F.xxhash64("text"))
+    ring = ring_of_texts(texts)
+    both = with_edited_text(texts, ring)
     prints = fingerprints(both, ["id", "hash"], ["text", "edited"])
     prints = prints.withColumnsRenamed({"text": "fingerprint", "edited": "edited_fingerprint"})
-    described = both.select(
-        "id", "hash", "copies", "next_id", "next_hash", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256")
-    )
+    described = both.select("id", "hash", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    every = described.join(prints, ["id", "hash"], "left").fillna("", ["fingerprint", "edited_fingerprint"])
     path = new_folder(spark, "fingerprints")
-    write_table(described.join(prints, ["id", "hash"], "left").fillna("", ["fingerprint", "edited_fingerprint"]), path)
+    write_table(every.join(ring.drop("cut"), ["id", "hash"]), path)
     done = read_written(spark, path)
     after = done.select(F.col("id").alias("next_id"), F.col("hash").alias("next_hash"), F.col("fingerprint").alias("next_fingerprint"))
     each = done.join(after, ["next_id", "next_hash"]).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
