@@ -7,18 +7,21 @@ brings together too much that is unlike. Within a posting list agreeing coordina
 
 Groups are found without all their pairs. First each set is paired with the most alike one before it
 in the list; these pairs are confirmed on the full sets and the links joined up. What may still be
-missing are links between different groups, so a second pass skips all pairs within a group, and
-pairs each set with the most alike ones of every other group in the list. Documents with equal sets
+missing are links between different groups. Sets paired so far get a finer sketch, and two more passes
+over their posting lists skip all pairs within a group: one pairs each set with the most alike one
+outside its group, the last with the most alike ones of every other group. Documents with equal sets
 are taken as one from the start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_components
@@ -30,8 +33,10 @@ POSTS, TOGETHER = 16, 3
 COORDINATES = POSTS * TOGETHER
 #: Agreeing coordinates at which a pair is worth confirming: 0.8 gives fewer once in 100,000 times.
 MATCHES = 26
-#: Members of another group that a set is compared with, in each posting list.
-PER_GROUP = 3
+#: Members of another group that a set is confirmed against, in each posting list.
+PER_GROUP = 8
+#: Bins of the finer sketch, and by how many percent it may underrate a pair: four standard deviations.
+BINS, MARGIN = 512, 7
 #: Sets of a posting list that are compared with each other at a time.
 BLOCK = 2048
 SET_BYTES = 5
@@ -66,6 +71,14 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def fine_sketch(shingles: np.ndarray) -> bytes:
+    """One byte for each bin of a sorted set: from the least shingle there, or 0 if there is none."""
+    sketch, falling = np.zeros(BINS, np.uint8), shingles[::-1]
+    # Of several values for a bin the last one stays.
+    sketch[(falling % np.uint64(BINS)).astype(np.int64)] = np.uint64(1) + (falling >> np.uint64(24)) % np.uint64(255)
+    return sketch.tobytes()
+
+
 def _set_id(shingles: np.ndarray) -> int:
     """A hash of a whole set."""
     from xxhash import xxh3_64_intdigest
@@ -73,8 +86,15 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(np.uint64(xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
 
 
+def _row_hash() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row")
+
+
 def describe_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
-    """Each row's set: its ``set_id`` (null if empty), size, posts and one byte of each coordinate."""
+    """Each row's set: its ``set_id`` (null if empty), size, posts and one byte of each coordinate.
+
+    ``row`` is a hash of the row's id and text.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -92,54 +112,69 @@ def describe_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
             columns = list(zip(*rows, strict=True)) or [[]] * 4
             kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
             yield pa.record_batch(
-                [batch["doc_id"], *(pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True))],
-                names=["doc_id", "n_shingles", "set_id", "posts", "coordinates"],
+                [batch["row"], batch["doc_id"], *(pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True))],
+                names=["row", "doc_id", "n_shingles", "set_id", "posts", "coordinates"],
             )
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, posts array<long>, coordinates binary")
-
+    texts = documents.select(_row_hash(), F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    return texts.mapInArrow(describe, "row long, doc_id long, n_shingles long, set_id long, posts array<long>, coordinates binary")
 
-def choose_pairs(coordinates: np.ndarray, sizes: np.ndarray, groups: np.ndarray | None, least_percent: int) -> list[tuple[int, int]]:
-    """Pairs of rows of one posting list worth confirming.
 
-    Without ``groups``, each row with the most alike one before it, and each row that has any such
-    pair with itself. With them, each row with the most alike ones of every other group.
-    """
+def nearest_earlier(coordinates: np.ndarray, sizes: np.ndarray, least_percent: int) -> list[tuple[int, int]]:
+    """Each row of a posting list with the most alike one before it, and each row so paired with itself."""
     pairs, paired = [], np.zeros(len(coordinates), bool)
-    if groups is not None and (groups == groups[0]).all():
-        return pairs
     for at in range(1, len(coordinates)):
-        earlier = np.arange(at) if groups is None else np.flatnonzero(groups[:at] != groups[at])
-        matches = (coordinates[earlier] == coordinates[at]).sum(1)
-        small, large = np.minimum(sizes[earlier], sizes[at]), np.maximum(sizes[earlier], sizes[at])
-        alike = (matches >= MATCHES) & (100 * small >= least_percent * large)
-        near, matches = earlier[alike], matches[alike]
-        if not len(near):
-            continue
-        if groups is None:
+        matches = (coordinates[:at] == coordinates[at]).sum(1)
+        near = np.flatnonzero((matches >= MATCHES) & _sizes_allow(sizes[:at], sizes[at], least_percent))
+        if len(near):
             paired[near] = paired[at] = True
-            pairs.append((at, int(near[matches.argmax()])))
+            pairs.append((at, int(near[matches[near].argmax()])))
+    return pairs + [(at, at) for at in np.flatnonzero(paired).tolist()]
+
+
+def nearest_outside(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, least_percent: int, every_group: bool) -> list[tuple[int, int]]:
+    """Each row of a posting list with the most alike one before it in another group.
+
+    With ``every_group``, with the ``PER_GROUP`` most alike ones of every other group.
+    """
+    pairs = []
+    for at in range(1, len(sketches)):
+        others = np.flatnonzero((groups[:at] != groups[at]) & _sizes_allow(sizes[:at], sizes[at], least_percent))
+        if not len(others):
             continue
-        taken: dict[int, int] = {}
-        for other in near[np.argsort(-matches, kind="stable")].tolist():
-            if taken.setdefault(groups[other], 0) < PER_GROUP:
-                taken[groups[other]] += 1
+        own, theirs = sketches[at], sketches[others]
+        shared = np.count_nonzero((theirs == own) & (own != 0), axis=1)
+        filled = np.count_nonzero(theirs | own, axis=1)
+        near = np.flatnonzero(100 * shared >= (least_percent - MARGIN) * filled)
+        near = near[np.argsort(-shared[near] / filled[near], kind="stable")]
+        taken: Counter[int] = Counter()
+        for other in others[near if every_group else near[:1]].tolist():
+            taken[groups[other]] += 1
+            if taken[groups[other]] <= PER_GROUP:
                 pairs.append((at, other))
-    return pairs + [(at, at) for at in np.flatnonzero(paired).tolist()]
+    return pairs
+
 
+def _sizes_allow(sizes: np.ndarray, size: int, least_percent: int) -> np.ndarray:
+    """Whether sets of these sizes can be alike enough at all."""
+    return 100 * np.minimum(sizes, size) >= least_percent * np.maximum(sizes, size)
 
-def candidate_pairs(sets: DataFrame, least_percent: int, grouped: bool = False) -> DataFrame:
-    """Pairs ``a`` and ``b`` of set ids worth confirming; if ``grouped``, between different ``component``."""
+
+def _pairs_in_lists(posted: DataFrame, choose: Callable[..., list[tuple[int, int]]]) -> DataFrame:
+    """Distinct pairs ``a`` and ``b`` of set ids that ``choose`` finds in the posting lists.
+
+    ``posted`` has the columns ``post``, ``set_id``, ``sketch``, ``n_shingles`` and any others that
+    ``choose`` takes.
+    """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         post, members = None, []
 
         def close() -> Iterator[tuple[int, int]]:
             if len(members) > 1:
-                ids, sizes, rows, groups = zip(*members, strict=True)
-                table = np.frombuffer(b"".join(rows), np.uint8).reshape(-1, COORDINATES)
-                for one, other in choose_pairs(table, np.array(sizes), np.array(groups) if grouped else None, least_percent):
+                ids, sketches, *others = zip(*members, strict=True)
+                table = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), -1)
+                for one, other in choose(table, *map(np.array, others)):
                     yield ids[one], ids[other]
 
         def table(found: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -158,28 +193,42 @@ def candidate_pairs(sets: DataFrame, least_percent: int, grouped: bool = False)
             yield table(found)
         yield table(list(close()))
 
-    component = "component" if grouped else F.lit(0).cast("long").alias("component")
-    posted = sets.select(F.explode("posts").alias("post"), "set_id", "n_shingles", "coordinates", component)
-    listed = posted.repartition("post").sortWithinPartitions("post", "coordinates", "set_id")
+    listed = posted.repartition("post").sortWithinPartitions("post", "sketch", "set_id")
     pairs = listed.mapInArrow(pair, "a long, b long")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def candidate_pairs(sets: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs of set ids worth confirming; each set in any pair is also paired with itself."""
+    posted = sets.select(F.explode("posts").alias("post"), "set_id", F.col("coordinates").alias("sketch"), "n_shingles")
+    return _pairs_in_lists(posted, partial(nearest_earlier, least_percent=least_percent))
+
+
+def pairs_between_groups(grouped: DataFrame, sets: DataFrame, least_percent: int, every_group: bool) -> DataFrame:
+    """Pairs worth confirming of set ids with different ``component``, by the finer sketches in ``sets``."""
+    posted = grouped.select(F.explode("posts").alias("post"), "set_id", "n_shingles", "component")
+    # Most lists lie within one group and need no sketches.
+    mixed = posted.groupBy("post").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    sketched = posted.join(mixed, "post", "left_semi").join(sets.select("set_id", "sketch"), "set_id")
+    choose = partial(nearest_outside, least_percent=least_percent, every_group=every_group)
+    return _pairs_in_lists(sketched.select("post", "set_id", "sketch", "n_shingles", "component"), choose)
+
+
 def full_sets(wanted: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``set_id`` and all ``shingles`` of the sets in ``wanted``."""
+    """``set_id``, all ``shingles`` and the finer ``sketch`` of each ``row`` in ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             found = [shingle_set(text.as_py() or b"", hashes, shingle_words) for text in batch["text"]]
-            found = [(_set_id(s), s.view(np.uint8).reshape(-1, 8)[:, :SET_BYTES].tobytes()) for s in found if len(s)]
-            ids, data = zip(*found, strict=True) if found else ([], [])
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(data, pa.binary())], names=["set_id", "shingles"])
+            found = [(_set_id(s), s.view(np.uint8).reshape(-1, 8)[:, :SET_BYTES].tobytes(), fine_sketch(s)) for s in found if len(s)]
+            ids, data, sketches = zip(*found, strict=True) if found else ([], [], [])
+            yield pa.record_batch(
+                [pa.array(ids, pa.int64()), pa.array(data, pa.binary()), pa.array(sketches, pa.binary())], names=["set_id", "shingles", "sketch"]
+            )
 
-    texts = documents.select(F.col("text").cast("binary").alias("text"))
-    found = texts.mapInArrow(sets, "set_id long, shingles binary")
-    # Nothing bounds how many sets are wanted, so they are never broadcast.
-    return found.join(wanted.hint("merge"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    texts = documents.select(_row_hash(), F.col("text").cast("binary").alias("text")).join(wanted.select("row"), "row", "left_semi")
+    return texts.select("text").mapInArrow(sets, "set_id long, shingles binary, sketch binary").dropDuplicates(["set_id"])
 
 
 def confirm_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
@@ -218,15 +267,21 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = 5, least_pe
         return read_written(spark, path)
 
     described = written(describe_sets(documents, shingle_words), "signatures")
-    different = described.filter("set_id is not null").dropDuplicates(["set_id"])
-    pairs = written(candidate_pairs(different, least_percent), "pairs")
-    near = pairs.filter("a = b").select(F.col("a").alias("set_id"))
+    # One row stands for all with an equal set, the same one whenever this is computed again.
+    one = F.min(F.struct("row", "n_shingles", "posts", "coordinates")).alias("one")
+    different = described.filter("set_id is not null").groupBy("set_id").agg(one).select("set_id", "one.*")
+    tried = written(candidate_pairs(different, least_percent), "pairs")
+    paired = tried.filter("a = b").select(F.col("a").alias("set_id"))
+    near = written(different.join(paired, "set_id").select("set_id", "row", "n_shingles", "posts"), "near")
     sets = written(full_sets(near, documents, shingle_words), "sets")
-    links = written(confirm_pairs(pairs.filter("a != b"), sets, least_percent), "links")
-    first = connected_components(links).withColumnRenamed("node", "set_id")
-    ungrouped = different.join(near, "set_id").join(first, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    between = candidate_pairs(ungrouped, least_percent, grouped=True).join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(confirm_pairs(between, sets, least_percent))
+    links = written(confirm_pairs(tried.filter("a != b"), sets, least_percent), "links")
+    for every_group in (False, True):
+        joined = connected_components(links).withColumnRenamed("node", "set_id")
+        grouped = near.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        between = pairs_between_groups(grouped, sets, least_percent, every_group)
+        between = written(between.join(tried, ["a", "b"], "left_anti"), "pairs")
+        links = written(links.unionByName(confirm_pairs(between, sets, least_percent)), "links")
+        tried = tried.unionByName(between)
     joined = connected_components(links).withColumnRenamed("node", "set_id")
     rows = described.select("doc_id", "n_shingles", "set_id").join(joined, "set_id", "left")
     rows = rows.withColumn("component", F.coalesce("component", "set_id"))
