@@ -37,7 +37,7 @@ MATCHES = 26
 PER_GROUP = 8
 #: Bins of the finer sketch, and by how many percent it may underrate a pair: four standard deviations.
 BINS, MARGIN = 512, 7
-#: Sets of a posting list that are compared with each other at a time.
+#: A posting list with more sets than this is compared in blocks, every block with every other.
 BLOCK = 2048
 SET_BYTES = 5
 
@@ -120,26 +120,35 @@ def describe_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(describe, "row long, doc_id long, n_shingles long, set_id long, posts array<long>, coordinates binary")
 
 
-def nearest_earlier(coordinates: np.ndarray, sizes: np.ndarray, least_percent: int) -> list[tuple[int, int]]:
-    """Each row of a posting list with the most alike one before it, and each row so paired with itself."""
-    pairs, paired = [], np.zeros(len(coordinates), bool)
+def nearest_earlier(coordinates: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, least_percent: int) -> list[tuple[int, int, float]]:
+    """Each row of a posting list with the most alike one before it, and each row so paired with itself.
+
+    The third value says how alike they are. Rows of two ``blocks`` are only compared across them.
+    """
+    pairs, paired, across = [], np.zeros(len(coordinates), bool), len(set(blocks.tolist())) > 1
     for at in range(1, len(coordinates)):
         matches = (coordinates[:at] == coordinates[at]).sum(1)
-        near = np.flatnonzero((matches >= MATCHES) & _sizes_allow(sizes[:at], sizes[at], least_percent))
+        near = (matches >= MATCHES) & _sizes_allow(sizes[:at], sizes[at], least_percent)
+        near = np.flatnonzero(near & (blocks[:at] != blocks[at]) if across else near)
         if len(near):
             paired[near] = paired[at] = True
-            pairs.append((at, int(near[matches[near].argmax()])))
-    return pairs + [(at, at) for at in np.flatnonzero(paired).tolist()]
+            nearest = int(near[matches[near].argmax()])
+            pairs.append((at, nearest, float(matches[nearest])))
+    return pairs + [(at, at, 0.0) for at in np.flatnonzero(paired).tolist()]
 
 
-def nearest_outside(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray, least_percent: int, every_group: bool) -> list[tuple[int, int]]:
-    """Each row of a posting list with the most alike one before it in another group.
+def nearest_outside(
+    sketches: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, groups: np.ndarray, least_percent: int, every_group: bool
+) -> list[tuple[int, int, float]]:
+    """Each row of a posting list with the most alike one before it in another group, and how alike they are.
 
-    With ``every_group``, with the ``PER_GROUP`` most alike ones of every other group.
+    With ``every_group``, with the ``PER_GROUP`` most alike ones of every other group. Rows of two
+    ``blocks`` are only compared across them.
     """
-    pairs = []
+    pairs, across = [], len(set(blocks.tolist())) > 1
     for at in range(1, len(sketches)):
-        others = np.flatnonzero((groups[:at] != groups[at]) & _sizes_allow(sizes[:at], sizes[at], least_percent))
+        others = (groups[:at] != groups[at]) & _sizes_allow(sizes[:at], sizes[at], least_percent)
+        others = np.flatnonzero(others & (blocks[:at] != blocks[at]) if across else others)
         if not len(others):
             continue
         own, theirs = sketches[at], sketches[others]
@@ -148,10 +157,11 @@ def nearest_outside(sketches: np.ndarray, sizes: np.ndarray, groups: np.ndarray,
         near = np.flatnonzero(100 * shared >= (least_percent - MARGIN) * filled)
         near = near[np.argsort(-shared[near] / filled[near], kind="stable")]
         taken: Counter[int] = Counter()
-        for other in others[near if every_group else near[:1]].tolist():
+        for place in (near if every_group else near[:1]).tolist():
+            other = int(others[place])
             taken[groups[other]] += 1
             if taken[groups[other]] <= PER_GROUP:
-                pairs.append((at, other))
+                pairs.append((at, other, float(shared[place] / filled[place])))
     return pairs
 
 
@@ -160,58 +170,73 @@ def _sizes_allow(sizes: np.ndarray, size: int, least_percent: int) -> np.ndarray
     return 100 * np.minimum(sizes, size) >= least_percent * np.maximum(sizes, size)
 
 
-def _pairs_in_lists(posted: DataFrame, choose: Callable[..., list[tuple[int, int]]]) -> DataFrame:
-    """Distinct pairs ``a`` and ``b`` of set ids that ``choose`` finds in the posting lists.
+def _pairs_in_lists(posted: DataFrame, lists: DataFrame, choose: Callable[..., list[tuple[int, int, float]]], only_nearest: bool) -> DataFrame:
+    """Distinct pairs ``a`` <= ``b`` of set ids that ``choose`` finds in the posting lists.
 
     ``posted`` has the columns ``post``, ``set_id``, ``sketch``, ``n_shingles`` and any others that
-    ``choose`` takes.
+    ``choose`` takes; ``lists`` has each ``post`` to look at and its ``n_sets``. With ``only_nearest``
+    each set keeps one pair of each list, however many blocks the list has.
     """
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        post, members = None, []
+        key, members, found = None, [], []
 
-        def close() -> Iterator[tuple[int, int]]:
+        def close() -> None:
             if len(members) > 1:
                 ids, sketches, *others = zip(*members, strict=True)
                 table = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), -1)
-                for one, other in choose(table, *map(np.array, others)):
-                    yield ids[one], ids[other]
+                found.extend((key[0], ids[other], ids[one], alike) for one, other, alike in choose(table, *map(np.array, others)))
 
-        def table(found: list[tuple[int, int]]) -> pa.RecordBatch:
-            ids = np.array(found, np.int64).reshape(-1, 2)
-            return pa.record_batch([pa.array(ids[:, 0]), pa.array(ids[:, 1])], names=["a", "b"])
+        def table() -> pa.RecordBatch:
+            columns = list(zip(*found, strict=True)) or [[]] * 4
+            found.clear()
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64())
+            return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["post", "a", "b", "alike"])
 
         for batch in batches:
-            found = []
-            posts, *columns = (column.to_pylist() for column in batch.columns)
-            for key, member in zip(posts, zip(*columns, strict=True), strict=True):
-                if key != post or len(members) >= BLOCK:
-                    found += close()
-                    # A long list goes on with the first sets of the last block, which tie the blocks.
-                    post, members = key, members[: BLOCK // 8] if key == post else []
+            posts, meetings, *columns = (column.to_pylist() for column in batch.columns)
+            for now, member in zip(zip(posts, meetings, strict=True), zip(*columns, strict=True), strict=True):
+                if now != key:
+                    close()
+                    key, members = now, []
+                    if len(found) > 100_000:
+                        yield table()
                 members.append(member)
-            yield table(found)
-        yield table(list(close()))
-
-    listed = posted.repartition("post").sortWithinPartitions("post", "sketch", "set_id")
-    pairs = listed.mapInArrow(pair, "a long, b long")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        close()
+        yield table()
+
+    # Each block of a list meets every block, itself included, in a task's turn of its own.
+    n_blocks = F.ceil(F.col("n_sets") / BLOCK)
+    dealt = posted.join(lists, "post").withColumn("n_blocks", n_blocks).withColumn("block", F.pmod("set_id", "n_blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+    meeting = F.least("block", "other") * F.col("n_blocks") + F.greatest("block", "other")
+    others = [name for name in posted.columns if name not in ("post", "set_id", "sketch")]
+    listed = dealt.select("post", meeting.alias("meeting"), "set_id", "sketch", "block", *others)
+    # Ordered by id, so that of two sets it is always the one with the greater id that chooses.
+    listed = listed.repartition("post", "meeting").sortWithinPartitions("post", "meeting", "set_id")
+    pairs = listed.mapInArrow(pair, "post long, a long, b long, alike double")
+    if only_nearest:
+        nearest = F.max(F.struct("alike", "a")).alias("nearest")
+        pairs = pairs.groupBy("post", "b", (F.col("a") == F.col("b")).alias("itself")).agg(nearest).select("nearest.a", "b")
+    return pairs.select("a", "b").distinct()
 
 
 def candidate_pairs(sets: DataFrame, least_percent: int) -> DataFrame:
     """Pairs of set ids worth confirming; each set in any pair is also paired with itself."""
     posted = sets.select(F.explode("posts").alias("post"), "set_id", F.col("coordinates").alias("sketch"), "n_shingles")
-    return _pairs_in_lists(posted, partial(nearest_earlier, least_percent=least_percent))
+    lists = posted.groupBy("post").agg(F.count("*").alias("n_sets")).filter("n_sets > 1")
+    return _pairs_in_lists(posted, lists, partial(nearest_earlier, least_percent=least_percent), only_nearest=True)
 
 
 def pairs_between_groups(grouped: DataFrame, sets: DataFrame, least_percent: int, every_group: bool) -> DataFrame:
     """Pairs worth confirming of set ids with different ``component``, by the finer sketches in ``sets``."""
     posted = grouped.select(F.explode("posts").alias("post"), "set_id", "n_shingles", "component")
     # Most lists lie within one group and need no sketches.
-    mixed = posted.groupBy("post").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    counts = F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_sets")
+    mixed = posted.groupBy("post").agg(*counts).filter("low < high").select("post", "n_sets")
     sketched = posted.join(mixed, "post", "left_semi").join(sets.select("set_id", "sketch"), "set_id")
     choose = partial(nearest_outside, least_percent=least_percent, every_group=every_group)
-    return _pairs_in_lists(sketched.select("post", "set_id", "sketch", "n_shingles", "component"), choose)
+    return _pairs_in_lists(sketched.select("post", "set_id", "sketch", "n_shingles", "component"), mixed, choose, not every_group)
 
 
 def full_sets(wanted: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
