@@ -7,10 +7,10 @@ brings together too much that is unlike. Within a posting list agreeing coordina
 
 Groups are found without all their pairs. First each set is paired with the most alike one before it
 in the list; these pairs are confirmed on the full sets and the links joined up. What may still be
-missing are links between different groups. Sets paired so far get a finer sketch, and two more passes
-over their posting lists skip all pairs within a group: one pairs each set with the most alike one
-outside its group, the last with the most alike ones of every other group. Documents with equal sets
-are taken as one from the start.
+missing are links between different groups. Sets paired so far get a finer sketch, and more passes over
+their posting lists skip all pairs within a group and those tried before: one pairs each set with the
+most alike one outside its group, the next ones with ever more of every other group, until no pair is
+left that could be alike enough. Documents with equal sets are taken as one from the start.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ POSTS, TOGETHER = 16, 3
 COORDINATES = POSTS * TOGETHER
 #: Agreeing coordinates at which a pair is worth confirming: 0.8 gives fewer once in 100,000 times.
 MATCHES = 26
-#: Members of another group that a set is confirmed against, in each posting list.
+#: Members of another group that a set is confirmed against at first, in each posting list; each pass takes so many times more.
 PER_GROUP = 8
 #: Bins of the finer sketch, and by how many percent it may underrate a pair: four standard deviations.
 BINS, MARGIN = 512, 7
@@ -138,16 +138,24 @@ def nearest_earlier(coordinates: np.ndarray, blocks: np.ndarray, sizes: np.ndarr
 
 
 def nearest_outside(
-    sketches: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, groups: np.ndarray, least_percent: int, every_group: bool
+    sketches: np.ndarray,
+    blocks: np.ndarray,
+    sizes: np.ndarray,
+    groups: np.ndarray,
+    tried: list[np.ndarray],
+    least_percent: int,
+    per_group: int,
 ) -> list[tuple[int, int, float]]:
     """Each row of a posting list with the most alike one before it in another group, and how alike they are.
 
-    With ``every_group``, with the ``PER_GROUP`` most alike ones of every other group. Rows of two
+    With ``per_group`` above 0, with so many of the most alike ones of every other group. ``tried`` has
+    for each row the places of those it was paired with before, which are left out. Rows of two
     ``blocks`` are only compared across them.
     """
     pairs, across = [], len(set(blocks.tolist())) > 1
     for at in range(1, len(sketches)):
         others = (groups[:at] != groups[at]) & _sizes_allow(sizes[:at], sizes[at], least_percent)
+        others[tried[at]] = False
         others = np.flatnonzero(others & (blocks[:at] != blocks[at]) if across else others)
         if not len(others):
             continue
@@ -157,10 +165,10 @@ def nearest_outside(
         near = np.flatnonzero(100 * shared >= (least_percent - MARGIN) * filled)
         near = near[np.argsort(-shared[near] / filled[near], kind="stable")]
         taken: Counter[int] = Counter()
-        for place in (near if every_group else near[:1]).tolist():
+        for place in (near if per_group else near[:1]).tolist():
             other = int(others[place])
             taken[groups[other]] += 1
-            if taken[groups[other]] <= PER_GROUP:
+            if taken[groups[other]] <= max(per_group, 1):
                 pairs.append((at, other, float(shared[place] / filled[place])))
     return pairs
 
@@ -170,6 +178,12 @@ def _sizes_allow(sizes: np.ndarray, size: int, least_percent: int) -> np.ndarray
     return 100 * np.minimum(sizes, size) >= least_percent * np.maximum(sizes, size)
 
 
+def _places(ids: tuple[int, ...], wanted: tuple[list[int], ...]) -> list[np.ndarray]:
+    """Where in ``ids`` those of each list stand, as far as they are there."""
+    place = {one: at for at, one in enumerate(ids)}
+    return [np.array([place[one] for one in some if one in place], np.int64) for some in wanted]
+
+
 def _pairs_in_lists(posted: DataFrame, lists: DataFrame, choose: Callable[..., list[tuple[int, int, float]]], only_nearest: bool) -> DataFrame:
     """Distinct pairs ``a`` <= ``b`` of set ids that ``choose`` finds in the posting lists.
 
@@ -185,7 +199,8 @@ def _pairs_in_lists(posted: DataFrame, lists: DataFrame, choose: Callable[..., l
             if len(members) > 1:
                 ids, sketches, *others = zip(*members, strict=True)
                 table = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), -1)
-                found.extend((key[0], ids[other], ids[one], alike) for one, other, alike in choose(table, *map(np.array, others)))
+                others = [_places(ids, other) if isinstance(other[0], list) else np.array(other) for other in others]
+                found.extend((key[0], ids[other], ids[one], alike) for one, other, alike in choose(table, *others))
 
         def table() -> pa.RecordBatch:
             columns = list(zip(*found, strict=True)) or [[]] * 4
@@ -228,15 +243,21 @@ def candidate_pairs(sets: DataFrame, least_percent: int) -> DataFrame:
     return _pairs_in_lists(posted, lists, partial(nearest_earlier, least_percent=least_percent), only_nearest=True)
 
 
-def pairs_between_groups(grouped: DataFrame, sets: DataFrame, least_percent: int, every_group: bool) -> DataFrame:
-    """Pairs worth confirming of set ids with different ``component``, by the finer sketches in ``sets``."""
+def pairs_between_groups(grouped: DataFrame, sets: DataFrame, tried: DataFrame, least_percent: int, per_group: int) -> DataFrame:
+    """Pairs worth confirming of set ids with different ``component``, by the finer sketches in ``sets``.
+
+    Those in ``tried`` are left out before the most alike ones are chosen.
+    """
     posted = grouped.select(F.explode("posts").alias("post"), "set_id", "n_shingles", "component")
     # Most lists lie within one group and need no sketches.
     counts = F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_sets")
     mixed = posted.groupBy("post").agg(*counts).filter("low < high").select("post", "n_sets")
-    sketched = posted.join(mixed, "post", "left_semi").join(sets.select("set_id", "sketch"), "set_id")
-    choose = partial(nearest_outside, least_percent=least_percent, every_group=every_group)
-    return _pairs_in_lists(sketched.select("post", "set_id", "sketch", "n_shingles", "component"), mixed, choose, not every_group)
+    before = tried.filter("a != b").groupBy(F.col("b").alias("set_id")).agg(F.collect_set("a").alias("tried"))
+    known = sets.select("set_id", "sketch").join(before, "set_id", "left")
+    sketched = posted.join(mixed, "post", "left_semi").join(known, "set_id")
+    sketched = sketched.select("post", "set_id", "sketch", "n_shingles", "component", F.coalesce("tried", F.array().cast("array<long>")).alias("tried"))
+    choose = partial(nearest_outside, least_percent=least_percent, per_group=per_group)
+    return _pairs_in_lists(sketched, mixed, choose, only_nearest=not per_group)
 
 
 def full_sets(wanted: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
@@ -300,14 +321,19 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = 5, least_pe
     near = written(different.join(paired, "set_id").select("set_id", "row", "n_shingles", "posts"), "near")
     sets = written(full_sets(near, documents, shingle_words), "sets")
     links = written(confirm_pairs(tried.filter("a != b"), sets, least_percent), "links")
-    for every_group in (False, True):
-        joined = connected_components(links).withColumnRenamed("node", "set_id")
-        grouped = near.join(joined, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        between = pairs_between_groups(grouped, sets, least_percent, every_group)
-        between = written(between.join(tried, ["a", "b"], "left_anti"), "pairs")
-        links = written(links.unionByName(confirm_pairs(between, sets, least_percent)), "links")
+    joined, per_group = connected_components(links), 0
+    while True:
+        grouped = near.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+        between = written(pairs_between_groups(grouped, sets, tried, least_percent, per_group), "pairs")
+        if between.isEmpty():
+            break
+        more = written(confirm_pairs(between, sets, least_percent), "links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            joined = connected_components(links)
         tried = tried.unionByName(between)
-    joined = connected_components(links).withColumnRenamed("node", "set_id")
+        per_group = PER_GROUP * max(per_group, 1)
+    joined = joined.withColumnRenamed("node", "set_id")
     rows = described.select("doc_id", "n_shingles", "set_id").join(joined, "set_id", "left")
     rows = rows.withColumn("component", F.coalesce("component", "set_id"))
     smallest = rows.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
