@@ -44,8 +44,17 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", least=20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
+#: A private key up to its END line; without one, its base64 lines. Line breaks may be written as ``\\n``.
+#: The longest keys in use have some 200 lines, and repeated groups are bounded since each turn takes up stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-{1,4}[^-]++){0,300}+-{5,6}END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|(?:\s*(?:Proc-Type|DEK-Info):[^\n]*+){0,2}"
+    r"(?:(?:\s*+(?:\\[nr]){0,4}+\s*+[A-Za-z0-9+/]{16,}+={0,2}){1,300}+"
+    r"(?:(?:\s*\n\s*|(?:\\[nr]){1,4})[A-Za-z0-9+/]{1,15}={0,2}(?=\s*(?:\n|$)|[\\\"']))?)?)"
+)
 MORE_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
