@@ -29,6 +29,8 @@ INLINE = frozenset(
 )
 #: Elements whose text is never shown as text of the page.
 UNSEEN = frozenset("head title script style noscript template textarea select option button svg iframe object".split())
+#: Any other start tag ends an open head.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 #: A start tag ends an open element of these kinds, up to the element that may hold both.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -90,6 +92,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._close_before({"head"}, {"template"} if tag == "body" else UNSEEN - {"head"})
         if tag == "br":
             self._parts.append(" ")
             return
@@ -115,6 +119,8 @@ class PageTree(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag == "svg":
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -125,6 +131,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self._open[-1]] == "head" and data.strip():
+            self._close(len(self._open) - 1)
         if not self._unseen:
             self._parts.append(data)
             if any(self.tags[node] == "a" for node in self._open[-3:]):
