@@ -5,10 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staylens.llm import fingerprints, language_model, mixing, near_duplicates, packing, pages, quality, repeats, secrets, token_totals
+from staylens.llm import (
+    clusters,
+    fingerprints,
+    language_model,
+    mixing,
+    near_duplicates,
+    packing,
+    pages,
+    quality,
+    repeats,
+    secrets,
+    token_totals,
+    urls,
+)
 from staylens.llm.tokens import word_tokenizer_path
+from staylens.operators import over_all_groups
 from staylens.sources.storage import new_folder
 
+#: Regions of the web that are allowed or blocked whatever their addresses look like.
+URL_RULES = (
+    urls.Rule("net", "/", "block"),
+    urls.Rule("example.net", "/en/", "allow"),
+    urls.Rule("example.com", "/de/", "block"),
+    urls.Rule("org", "/fr/", "allow"),
+)
+DIMENSIONS = 64
+
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -77,3 +100,22 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of every document, learnt from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return language_model.score_documents(read_documents(spark, folder), held_out)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block every page, by its address alone."""
+    return urls.judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every whole vector's cluster, its squared distance in 64ths, and how compact the clusters are."""
+    numbers = F.col("embedding").cast("array<double>")
+    flawed = F.exists(numbers, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    whole = spark.read.parquet(f"{folder}/embeddings.parquet").filter((F.size(numbers) == DIMENSIONS) & ~flawed)
+    scaled = whole.select("vec_id", F.transform(numbers, lambda x: F.floor(x * DIMENSIONS)).alias("vector"))
+    assigned, found = clusters.cluster_vectors(scaled)
+    spread = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    digest = F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256")
+    described = found.select("cluster", digest).join(spread, "cluster").withColumn("inertia", over_all_groups(F.sum("cluster_inertia")))
+    columns = ("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+    return assigned.join(F.broadcast(described), "cluster").select(*columns)
