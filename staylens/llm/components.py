@@ -1,9 +1,10 @@
 """Connected components of a graph held in a table of links.
 
 Alternates two steps until nothing changes: every node links its larger neighbours, then its
-smaller ones and itself, to the smallest node it knows. Both are an aggregation and a join, so a
-node with very many links is never gathered in one place, and the number of passes grows with the
-logarithm of the longest path. Each pass is written to the shared folder, which cuts its lineage.
+smaller ones and itself, to the smallest node it knows. Both are an aggregation and a join of pairs of
+nodes, never of what they stand for, and the number of passes grows with the logarithm of the longest
+path. A node with very many links is a hot key of these joins, which adaptive execution splits. Each
+pass is written to the shared folder, which cuts its lineage. Nodes may be of any type with an order.
 """
 
 from __future__ import annotations

@@ -3,21 +3,19 @@
 Each set of shingles has a signature of coordinates, each the least of its shingles in an order of
 its own; two sets agree on a coordinate with a probability equal to their similarity. Sets are
 posted under their coordinates' values, three neighbouring coordinates at a time, since one alone
-brings together too much that is unlike. Within a posting list agreeing coordinates are counted.
-
-Groups are found without all their pairs. First each set is paired with the most alike one before it
-in the list; these pairs are confirmed on the full sets and the links joined up. What may still be
-missing are links between different groups. Sets paired so far get a finer sketch, and more passes over
-their posting lists skip all pairs within a group and those tried before: one pairs each set with the
-most alike one outside its group, the next ones with ever more of every other group, until no pair is
-left that could be alike enough. Documents with equal sets are taken as one from the start.
+brings together too much that is unlike. Within a posting list agreeing coordinates are counted, and
+pairs with enough of them are confirmed there and then on the full sets.
+
+Only links that join two groups leave a posting list, at most one less than it has sets, however
+many pairs are alike. Most groups come together in a first round, which looks at a few lists and, where
+one is long, only within blocks of it. The second round takes all lists that still hold several groups and
+compares every two sets of different groups; the sets of a list's main group, often nearly all of
+them, then only meet those outside it. Documents with equal sets are taken as one from the start.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staylens.llm.components import connected_components
-from staylens.llm.repeats import WordHashes
+from staylens.llm.repeats import LAST_ID, WordHashes
+from staylens.operators import salted_join
 from staylens.sources.storage import new_folder, read_written, write_table
 
 #: With 16 posts of 3 coordinates, a pair of similarity 0.8 shares none once in 100,000 times.
@@ -33,12 +32,10 @@ POSTS, TOGETHER = 16, 3
 COORDINATES = POSTS * TOGETHER
 #: Agreeing coordinates at which a pair is worth confirming: 0.8 gives fewer once in 100,000 times.
 MATCHES = 26
-#: Members of another group that a set is confirmed against at first, in each posting list; each pass takes so many times more.
-PER_GROUP = 8
-#: Bins of the finer sketch, and by how many percent it may underrate a pair: four standard deviations.
-BINS, MARGIN = 512, 7
-#: A posting list with more sets than this is compared in blocks, every block with every other.
-BLOCK = 2048
+#: Posts whose lists the first round looks at: a pair of similarity 0.8 shares none of them once in 18 times.
+FIRST_POSTS = 4
+#: Shingles that a task compares at a time; longer posting lists are cut into blocks.
+BLOCK_SHINGLES = 500_000
 SET_BYTES = 5
 
 _MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 62, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,14 +68,6 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
-def fine_sketch(shingles: np.ndarray) -> bytes:
-    """One byte for each bin of a sorted set: from the least shingle there, or 0 if there is none."""
-    sketch, falling = np.zeros(BINS, np.uint8), shingles[::-1]
-    # Of several values for a bin the last one stays.
-    sketch[(falling % np.uint64(BINS)).astype(np.int64)] = np.uint64(1) + (falling >> np.uint64(24)) % np.uint64(255)
-    return sketch.tobytes()
-
-
 def _set_id(shingles: np.ndarray) -> int:
     """A hash of a whole set."""
     from xxhash import xxh3_64_intdigest
@@ -120,93 +109,63 @@ def describe_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     return texts.mapInArrow(describe, "row long, doc_id long, n_shingles long, set_id long, posts array<long>, coordinates binary")
 
 
-def nearest_earlier(coordinates: np.ndarray, blocks: np.ndarray, sizes: np.ndarray, least_percent: int) -> list[tuple[int, int, float]]:
-    """Each row of a posting list with the most alike one before it, and each row so paired with itself.
-
-    The third value says how alike they are. Rows of two ``blocks`` are only compared across them.
-    """
-    pairs, paired, across = [], np.zeros(len(coordinates), bool), len(set(blocks.tolist())) > 1
-    for at in range(1, len(coordinates)):
-        matches = (coordinates[:at] == coordinates[at]).sum(1)
-        near = (matches >= MATCHES) & _sizes_allow(sizes[:at], sizes[at], least_percent)
-        near = np.flatnonzero(near & (blocks[:at] != blocks[at]) if across else near)
-        if len(near):
-            paired[near] = paired[at] = True
-            nearest = int(near[matches[near].argmax()])
-            pairs.append((at, nearest, float(matches[nearest])))
-    return pairs + [(at, at, 0.0) for at in np.flatnonzero(paired).tolist()]
-
-
-def nearest_outside(
-    sketches: np.ndarray,
-    blocks: np.ndarray,
-    sizes: np.ndarray,
-    groups: np.ndarray,
-    tried: list[np.ndarray],
-    least_percent: int,
-    per_group: int,
-) -> list[tuple[int, int, float]]:
-    """Each row of a posting list with the most alike one before it in another group, and how alike they are.
-
-    With ``per_group`` above 0, with so many of the most alike ones of every other group. ``tried`` has
-    for each row the places of those it was paired with before, which are left out. Rows of two
-    ``blocks`` are only compared across them.
-    """
-    pairs, across = [], len(set(blocks.tolist())) > 1
-    for at in range(1, len(sketches)):
-        others = (groups[:at] != groups[at]) & _sizes_allow(sizes[:at], sizes[at], least_percent)
-        others[tried[at]] = False
-        others = np.flatnonzero(others & (blocks[:at] != blocks[at]) if across else others)
-        if not len(others):
-            continue
-        own, theirs = sketches[at], sketches[others]
-        shared = np.count_nonzero((theirs == own) & (own != 0), axis=1)
-        filled = np.count_nonzero(theirs | own, axis=1)
-        near = np.flatnonzero(100 * shared >= (least_percent - MARGIN) * filled)
-        near = near[np.argsort(-shared[near] / filled[near], kind="stable")]
-        taken: Counter[int] = Counter()
-        for place in (near if per_group else near[:1]).tolist():
-            other = int(others[place])
-            taken[groups[other]] += 1
-            if taken[groups[other]] <= max(per_group, 1):
-                pairs.append((at, other, float(shared[place] / filled[place])))
-    return pairs
-
-
 def _sizes_allow(sizes: np.ndarray, size: int, least_percent: int) -> np.ndarray:
     """Whether sets of these sizes can be alike enough at all."""
     return 100 * np.minimum(sizes, size) >= least_percent * np.maximum(sizes, size)
 
 
-def _places(ids: tuple[int, ...], wanted: tuple[list[int], ...]) -> list[np.ndarray]:
-    """Where in ``ids`` those of each list stand, as far as they are there."""
-    place = {one: at for at, one in enumerate(ids)}
-    return [np.array([place[one] for one in some if one in place], np.int64) for some in wanted]
+def _shingle_bits(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of bits for each set, in 64-bit words: which of the shingles found in several sets it has."""
+    values, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = np.cumsum(counts > 1) * (counts > 1)
+    table = np.zeros((len(sets), shared.max() // 64 + 1), np.uint64)
+    for row, found in enumerate(np.split(shared[places], np.cumsum([len(one) for one in sets[:-1]]))):
+        # Place 0 stands for all shingles of a single set.
+        line = np.zeros(table.shape[1] * 64, bool)
+        line[found] = True
+        line[0] = False
+        table[row] = np.packbits(line).view(np.uint64)
+    return table
 
 
-def _pairs_in_lists(posted: DataFrame, lists: DataFrame, choose: Callable[..., list[tuple[int, int, float]]], only_nearest: bool) -> DataFrame:
-    """Distinct pairs ``a`` <= ``b`` of set ids that ``choose`` finds in the posting lists.
+def joining_links(sets: list[np.ndarray], coordinates: np.ndarray, groups: np.ndarray, least_percent: int) -> list[tuple[int, int]]:
+    """Pairs of places in a posting list whose sets are alike enough and join two groups.
 
-    ``posted`` has the columns ``post``, ``set_id``, ``sketch``, ``n_shingles`` and any others that
-    ``choose`` takes; ``lists`` has each ``post`` to look at and its ``n_sets``. With ``only_nearest``
-    each set keeps one pair of each list, however many blocks the list has.
+    Together they join all groups that any pair of the list links; pairs within a group are left out.
+    """
+    table, lengths, groups, links = _shingle_bits(sets), np.array([len(one) for one in sets]), groups.copy(), []
+    for at in range(1, len(sets)):
+        near = np.flatnonzero((groups[:at] != groups[at]) & _sizes_allow(lengths[:at], lengths[at], least_percent))
+        matches = (coordinates[near] == coordinates[at]).sum(1)
+        near = near[np.argsort(-matches, kind="stable")][: int((matches >= MATCHES).sum())]
+        # The most alike one often joins the group of all others, which then need no look.
+        tries = 1
+        while len(near):
+            some, near = near[:tries], near[tries:]
+            shared = np.bitwise_count(table[some] & table[at]).sum(1, dtype=np.int64)
+            for other in some[100 * shared >= least_percent * (lengths[some] + lengths[at] - shared)].tolist():
+                if groups[other] != groups[at]:
+                    links.append((other, at))
+                    groups[groups == groups[other]] = groups[at]
+            near, tries = near[groups[near] != groups[at]], tries * 16
+    return links
+
+
+def _links_in_lists(listed: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
+    """Links between the sets that meet, as ``one`` and ``other``.
+
+    ``listed`` has a row for each ``post`` and ``meeting`` of a ``set_id``, with the ``group`` it is in.
     """
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, members, found = None, [], []
 
         def close() -> None:
             if len(members) > 1:
-                ids, sketches, *others = zip(*members, strict=True)
-                table = np.frombuffer(b"".join(sketches), np.uint8).reshape(len(ids), -1)
-                others = [_places(ids, other) if isinstance(other[0], list) else np.array(other) for other in others]
-                found.extend((key[0], ids[other], ids[one], alike) for one, other, alike in choose(table, *others))
-
-        def table() -> pa.RecordBatch:
-            columns = list(zip(*found, strict=True)) or [[]] * 4
-            found.clear()
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64())
-            return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["post", "a", "b", "alike"])
+                ids, groups, coordinates, shingles = zip(*members, strict=True)
+                table = np.frombuffer(b"".join(coordinates), np.uint8).reshape(len(ids), -1)
+                links = joining_links([_unpacked(data) for data in shingles], table, np.array(groups), least_percent)
+                found.extend((ids[one], ids[other]) for one, other in links)
 
         for batch in batches:
             posts, meetings, *columns = (column.to_pylist() for column in batch.columns)
@@ -214,96 +173,84 @@ def _pairs_in_lists(posted: DataFrame, lists: DataFrame, choose: Callable[..., l
                 if now != key:
                     close()
                     key, members = now, []
-                    if len(found) > 100_000:
-                        yield table()
                 members.append(member)
+            yield pa.record_batch([pa.array([link[side] for link in found], pa.int64()) for side in (0, 1)], names=["one", "other"])
+            found.clear()
         close()
-        yield table()
-
-    # Each block of a list meets every block, itself included, in a task's turn of its own.
-    n_blocks = F.ceil(F.col("n_sets") / BLOCK)
-    dealt = posted.join(lists, "post").withColumn("n_blocks", n_blocks).withColumn("block", F.pmod("set_id", "n_blocks"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-    meeting = F.least("block", "other") * F.col("n_blocks") + F.greatest("block", "other")
-    others = [name for name in posted.columns if name not in ("post", "set_id", "sketch")]
-    listed = dealt.select("post", meeting.alias("meeting"), "set_id", "sketch", "block", *others)
-    # Ordered by id, so that of two sets it is always the one with the greater id that chooses.
-    listed = listed.repartition("post", "meeting").sortWithinPartitions("post", "meeting", "set_id")
-    pairs = listed.mapInArrow(pair, "post long, a long, b long, alike double")
-    if only_nearest:
-        nearest = F.max(F.struct("alike", "a")).alias("nearest")
-        pairs = pairs.groupBy("post", "b", (F.col("a") == F.col("b")).alias("itself")).agg(nearest).select("nearest.a", "b")
-    return pairs.select("a", "b").distinct()
-
-
-def candidate_pairs(sets: DataFrame, least_percent: int) -> DataFrame:
-    """Pairs of set ids worth confirming; each set in any pair is also paired with itself."""
-    posted = sets.select(F.explode("posts").alias("post"), "set_id", F.col("coordinates").alias("sketch"), "n_shingles")
-    lists = posted.groupBy("post").agg(F.count("*").alias("n_sets")).filter("n_sets > 1")
-    return _pairs_in_lists(posted, lists, partial(nearest_earlier, least_percent=least_percent), only_nearest=True)
-
-
-def pairs_between_groups(grouped: DataFrame, sets: DataFrame, tried: DataFrame, least_percent: int, per_group: int) -> DataFrame:
-    """Pairs worth confirming of set ids with different ``component``, by the finer sketches in ``sets``.
-
-    Those in ``tried`` are left out before the most alike ones are chosen.
+        yield pa.record_batch([pa.array([link[side] for link in found], pa.int64()) for side in (0, 1)], names=["one", "other"])
+
+    full = listed.join(sets.select("set_id", "coordinates", "shingles"), "set_id")
+    full = full.select("post", "meeting", "set_id", "group", "coordinates", "shingles")
+    full = full.repartition("post", "meeting").sortWithinPartitions("post", "meeting", "set_id")
+    return full.mapInArrow(compare, "one long, other long").distinct()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    """The shingles of a packed set."""
+    wide = np.zeros((len(data) // SET_BYTES, 8), np.uint8)
+    wide[:, :SET_BYTES] = np.frombuffer(data, np.uint8).reshape(-1, SET_BYTES)
+    return wide.view(np.uint64).ravel()
+
+
+def links_within_blocks(sets: DataFrame, least_percent: int) -> DataFrame:
+    """Links found in the lists of the first posts; each block of a long list is looked at on its own."""
+    posted = sets.select(F.explode(F.slice("posts", 1, FIRST_POSTS)).alias("post"), "set_id", "n_shingles")
+    lists = posted.groupBy("post").agg(F.count("*").alias("n"), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("n_blocks"))
+    listed = posted.join(lists.filter("n > 1"), "post").withColumn("meeting", F.pmod("set_id", "n_blocks"))
+    return _links_in_lists(listed.select("post", "meeting", "set_id", F.col("set_id").alias("group")), sets, least_percent)
+
+
+def links_between_groups(sets: DataFrame, groups: DataFrame, least_percent: int) -> DataFrame:
+    """Links found in all lists that hold sets of several groups.
+
+    ``groups`` tells the ``group`` of each ``set_id`` that isn't one of its own. Blocks of a list's
+    main group meet every block of the other sets, and those also meet each other.
     """
-    posted = grouped.select(F.explode("posts").alias("post"), "set_id", "n_shingles", "component")
-    # Most lists lie within one group and need no sketches.
-    counts = F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_sets")
-    mixed = posted.groupBy("post").agg(*counts).filter("low < high").select("post", "n_sets")
-    before = tried.filter("a != b").groupBy(F.col("b").alias("set_id")).agg(F.collect_set("a").alias("tried"))
-    known = sets.select("set_id", "sketch").join(before, "set_id", "left")
-    sketched = posted.join(mixed, "post", "left_semi").join(known, "set_id")
-    sketched = sketched.select("post", "set_id", "sketch", "n_shingles", "component", F.coalesce("tried", F.array().cast("array<long>")).alias("tried"))
-    choose = partial(nearest_outside, least_percent=least_percent, per_group=per_group)
-    return _pairs_in_lists(sketched, mixed, choose, only_nearest=not per_group)
+    grouped = sets.join(groups, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    posted = grouped.select(F.explode("posts").alias("post"), "set_id", "group", "n_shingles")
+    weighed = posted.groupBy("post", "group").agg(F.sum("n_shingles").alias("weight")).groupBy("post")
+    lists = weighed.agg(F.max(F.struct("weight", "group")).alias("main"), F.sum("weight").alias("weight"), F.count("*").alias("n"))
+    mixed = lists.filter("n > 1").select(
+        "post",
+        F.col("main.group").alias("main"),
+        F.ceil(F.col("main.weight") / BLOCK_SHINGLES).alias("p"),
+        F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK_SHINGLES).alias("q"),
+    )
+    p, q, zero = F.col("p"), F.col("q"), F.lit(0).cast("long")
+    block = F.pmod("set_id", F.when(F.col("group") == F.col("main"), p).otherwise(q))
+    with_others = F.transform(F.sequence(zero, q - 1), lambda other: F.col("block") * q + other)
+    with_main = F.transform(F.sequence(zero, p - 1), lambda other: other * q + F.col("block"))
+    each_other = F.transform(
+        F.filter(F.sequence(zero, q - 1), lambda other: other != F.col("block")),
+        lambda other: p * q + F.least(other, "block") * q + F.greatest(other, "block"),
+    )
+    meetings = F.when(F.col("group") == F.col("main"), with_others).otherwise(F.concat(with_main, each_other))
+    listed = posted.join(mixed, "post").withColumn("block", block).withColumn("meeting", F.explode(meetings))
+    return _links_in_lists(listed.select("post", "meeting", "set_id", "group"), sets, least_percent)
 
 
 def full_sets(wanted: DataFrame, documents: DataFrame, shingle_words: int) -> DataFrame:
-    """``set_id``, all ``shingles`` and the finer ``sketch`` of each ``row`` in ``wanted``."""
+    """``set_id`` and all ``shingles`` of each ``row`` in ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             found = [shingle_set(text.as_py() or b"", hashes, shingle_words) for text in batch["text"]]
-            found = [(_set_id(s), s.view(np.uint8).reshape(-1, 8)[:, :SET_BYTES].tobytes(), fine_sketch(s)) for s in found if len(s)]
-            ids, data, sketches = zip(*found, strict=True) if found else ([], [], [])
-            yield pa.record_batch(
-                [pa.array(ids, pa.int64()), pa.array(data, pa.binary()), pa.array(sketches, pa.binary())], names=["set_id", "shingles", "sketch"]
-            )
+            found = [(_set_id(s), s.view(np.uint8).reshape(-1, 8)[:, :SET_BYTES].tobytes()) for s in found if len(s)]
+            ids, data = zip(*found, strict=True) if found else ([], [])
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(data, pa.binary())], names=["set_id", "shingles"])
 
     texts = documents.select(_row_hash(), F.col("text").cast("binary").alias("text")).join(wanted.select("row"), "row", "left_semi")
-    return texts.select("text").mapInArrow(sets, "set_id long, shingles binary, sketch binary").dropDuplicates(["set_id"])
-
-
-def confirm_pairs(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:
-    """The pairs whose full sets share at least ``least_percent`` of their union."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            alike = []
-            for one, other in zip(batch["one"], batch["other"], strict=True):
-                one, other = (np.frombuffer(x.as_py(), f"V{SET_BYTES}") for x in (one, other))
-                both = len(one) + len(other)
-                wide = np.zeros((both, 8), np.uint8)
-                wide[:, :SET_BYTES] = np.concatenate([one, other]).view(np.uint8).reshape(-1, SET_BYTES)
-                values = np.sort(wide.view(np.uint64).ravel())
-                shared = int((values[1:] == values[:-1]).sum())
-                alike.append(100 * shared >= least_percent * (both - shared))
-            yield pa.record_batch([batch["a"], batch["b"]], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
-
-    first = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("one")), "a")
-    second = first.join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("other")), "b")
-    return second.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
+    return texts.select("text").mapInArrow(sets, "set_id long, shingles binary").dropDuplicates(["set_id"])
 
 
 def group_near_duplicates(documents: DataFrame, shingle_words: int = 5, least_percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row.
 
     ``component_id`` is the smallest id of the documents linked with it, and ``kept`` says whether
-    that is its own. Reads only ``doc_id`` and ``text``. Documents without words are linked with
-    nothing. Of rows that repeat the kept id and text, all are kept; a missing id comes last.
+    that is its own. Reads only ``doc_id`` and ``text``. Missing and empty texts, and those without words, are
+    linked with nothing. Of rows that repeat the kept id and text, all are kept; a missing id comes last.
+    An empty table gives an empty result.
     """
     spark = documents.sparkSession
 
@@ -315,27 +262,29 @@ def group_near_duplicates(documents: DataFrame, shingle_words: int = 5, least_pe
     described = written(describe_sets(documents, shingle_words), "signatures")
     # One row stands for all with an equal set, the same one whenever this is computed again.
     one = F.min(F.struct("row", "n_shingles", "posts", "coordinates")).alias("one")
-    different = described.filter("set_id is not null").groupBy("set_id").agg(one).select("set_id", "one.*")
-    tried = written(candidate_pairs(different, least_percent), "pairs")
-    paired = tried.filter("a = b").select(F.col("a").alias("set_id"))
-    near = written(different.join(paired, "set_id").select("set_id", "row", "n_shingles", "posts"), "near")
-    sets = written(full_sets(near, documents, shingle_words), "sets")
-    links = written(confirm_pairs(tried.filter("a != b"), sets, least_percent), "links")
-    joined, per_group = connected_components(links), 0
-    while True:
-        grouped = near.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-        between = written(pairs_between_groups(grouped, sets, tried, least_percent, per_group), "pairs")
-        if between.isEmpty():
-            break
-        more = written(confirm_pairs(between, sets, least_percent), "links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            joined = connected_components(links)
-        tried = tried.unionByName(between)
-        per_group = PER_GROUP * max(per_group, 1)
-    joined = joined.withColumnRenamed("node", "set_id")
-    rows = described.select("doc_id", "n_shingles", "set_id").join(joined, "set_id", "left")
-    rows = rows.withColumn("component", F.coalesce("component", "set_id"))
-    smallest = rows.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
-    grouped = rows.join(smallest, "component", "left").withColumn("component_id", F.coalesce("smallest", "doc_id"))
+    # Nodes are ordered by the least document id of their set.
+    least_id = F.coalesce(F.min("doc_id"), F.lit(LAST_ID)).alias("doc_id")
+    different = described.filter("set_id is not null").groupBy("set_id").agg(one, least_id)
+    different = written(different.select("set_id", "one.*", F.struct("doc_id", "set_id").alias("node")), "sets")
+    posted = different.select(F.explode("posts").alias("post"), "set_id")
+    met = posted.join(posted.groupBy("post").count().filter("count > 1"), "post", "left_semi").select("set_id").distinct()
+    near = different.join(met, "set_id", "left_semi")
+    near = written(near.join(full_sets(near, documents, shingle_words), "set_id"), "near")
+    nodes = near.select("set_id", "node")
+
+    def joined(links: DataFrame) -> DataFrame:
+        for end, name in (("one", "a"), ("other", "b")):
+            links = links.join(nodes.select(F.col("set_id").alias(end), F.col("node").alias(name)), end)
+        return connected_components(links.select("a", "b"))
+
+    links = written(links_within_blocks(near, least_percent), "links")
+    groups = joined(links).select("node.set_id", F.col("component.set_id").alias("group"))
+    more = written(links_between_groups(near, groups, least_percent), "links")
+    components = joined(links.unionByName(more)).select("node.set_id", F.col("component.doc_id").alias("component_id"))
+    smallest = different.join(components, "set_id", "left").select("set_id", F.coalesce("component_id", "node.doc_id").alias("component_id"))
+    # Very many documents may have one and the same set.
+    rows = described.select("doc_id", "n_shingles", "set_id")
+    linked = salted_join(rows.filter("set_id is not null"), written(smallest, "smallest"), ["set_id"])
+    alone = rows.filter("set_id is null").withColumn("component_id", F.col("doc_id"))
+    grouped = linked.unionByName(alone).withColumn("component_id", F.when(F.col("component_id") != LAST_ID, F.col("component_id")))
     return grouped.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
