@@ -11,6 +11,7 @@ All of it is done by built-in functions. Spans count code points, their end excl
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product
@@ -20,18 +21,27 @@ from re import _parser as parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SPANS = "array<struct<start:int,order:int,end:int,kind:string>>"
 #: A part of a pattern with more choices than this counts as having no fixed text.
 MAX_CHOICES = 64
 
 
+#: Matches whose places are worked out together, since each place added to an array copies it.
+TOGETHER = 256
+
+
 @dataclass(frozen=True)
 class SecretRule:
-    """A kind of secret; ``checked_group`` must have ``least`` characters for a match to count."""
+    """A kind of secret; ``checked_group`` must have ``least`` characters for a match to count.
+
+    ``runs_on`` tells from the text after a match how many characters of it belong to the secret.
+    """
 
     kind: str
     pattern: str
     checked_group: int = 0
     least: int = 1
+    runs_on: Callable[[Column], Column] | None = None
 
 
 BASE_RULES = (
@@ -44,17 +54,34 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]+", least=20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
-#: A private key up to its END line; without one, its base64 lines. Line breaks may be written as ``\\n``.
-#: The longest keys in use have some 200 lines, and repeated groups are bounded since each turn takes up stack.
-PRIVATE_KEY = (
-    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
-    r"(?:[^-]*+(?:-{1,4}[^-]++){0,300}+-{5,6}END [A-Z ]{0,20}PRIVATE KEY-----"
-    r"|(?:\s*(?:Proc-Type|DEK-Info):[^\n]*+){0,2}"
-    r"(?:(?:\s*+(?:\\[nr]){0,4}+\s*+[A-Za-z0-9+/]{16,}+={0,2}){1,300}+"
-    r"(?:(?:\s*\n\s*|(?:\\[nr]){1,4})[A-Za-z0-9+/]{1,15}={0,2}(?=\s*(?:\n|$)|[\\\"']))?)?)"
-)
+KEY_BEGIN = r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+#: Up to the END line, if that is the next thing in dashes.
+KEY_TO_END = r"^(?>[\s\S]*?-{5})-?END [A-Z ]{0,20}PRIVATE KEY-----"
+#: Line breaks may be written as ``\\n``.
+AFTER_BREAK = r"(?<=\n)|(?<=\\[nr])"
+KEY_LINE = r"^\s*(?:[A-Za-z0-9+/]{16,}={0,2}|(?:Proc-Type|DEK-Info):[^\n]*)?\s*(?:\\[nr])?\s*$"
+LAST_KEY_LINE = r"^\s*(?:[A-Za-z0-9+/]{16,}={0,2}|[A-Za-z0-9+/]{1,15}={0,2}(?=\s*$|[\\\"']))"
+BREAKS_AT_END = r"(?:\s|\\[nr])*+$"
+
+
+def key_length(after: Column) -> Column:
+    """How many characters after its BEGIN line belong to a private key, however long it is.
+
+    All up to the END line, or the lines of base64 where there is none.
+    """
+    lines = F.split(after, AFTER_BREAK, -1)
+    # The number of the first line that is no whole line of a key.
+    stop = F.array_position(F.transform(lines, lambda line: line.rlike(KEY_LINE)), F.lit(False)).cast("int")
+    whole = F.when(stop == 0, after).otherwise(F.array_join(F.slice(lines, 1, F.greatest(stop - 1, F.lit(0))), ""))
+    # A short line only ends a key that has begun.
+    last = F.when((stop > 1) & whole.rlike("[A-Za-z0-9+/]{16}"), F.regexp_extract(F.get(lines, stop - 1), LAST_KEY_LINE, 0)).otherwise("")
+    without_end = F.when(last != "", F.length(whole) + F.length(last)).otherwise(F.length(F.regexp_replace(whole, BREAKS_AT_END, "")))
+    to_end = F.length(F.regexp_extract(after, KEY_TO_END, 0))
+    return F.when(to_end > 0, to_end).otherwise(without_end)
+
+
 MORE_RULES = (
-    SecretRule("private_key", PRIVATE_KEY),
+    SecretRule("private_key", KEY_BEGIN, runs_on=key_length),
     SecretRule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
@@ -135,27 +162,53 @@ def candidate_rules(texts: DataFrame, rules: tuple[SecretRule, ...]) -> DataFram
     return passed.groupBy("key").agg(F.collect_set("kind").alias("candidates"))
 
 
+def in_turn(items: Column, first: Column, made: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """Arrays made of ``items`` one after the other, joined to one array of type ``made``.
+
+    ``step`` takes the state, which starts as ``first``, and an item, and gives the next state and an array.
+    """
+
+    def add(done: Column, item: Column) -> Column:
+        state, more = step(done["state"], item)
+        return F.struct(state.alias("state"), F.concat(done["made"], more).alias("made"))
+
+    def add_some(done: Column, at: Column) -> Column:
+        start = F.struct(done["state"].alias("state"), F.array().cast(made).alias("made"))
+        return F.aggregate(
+            F.slice(items, at, TOGETHER),
+            start,
+            add,
+            lambda some: F.struct(some["state"].alias("state"), F.concat(done["made"], F.array(some["made"])).alias("made")),
+        )
+
+    start = F.struct(first.alias("state"), F.array().cast(f"array<{made}>").alias("made"))
+    turns = F.when(F.size(items) > 0, F.sequence(F.lit(1), F.size(items), F.lit(TOGETHER))).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(turns, start, add_some, lambda done: F.flatten(done["made"]))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, not for each item that ``use`` goes through."""
+    return F.transform(F.array(value), use)[0]
+
+
 def rule_spans(text: Column, rule: SecretRule, order: int) -> Column:
     """Start, place of the kind in the list, end and kind of each match of a rule, in text order."""
     pattern = F.lit(rule.pattern)
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    checked = F.regexp_extract_all(text, pattern, F.lit(rule.checked_group))
-    # A text split at the matches gives what lies before each of them.
-    steps = F.arrays_zip(
-        F.transform(F.split(text, rule.pattern, -1), F.length).alias("before"),
-        F.transform(matches, F.length).alias("length"),
-        F.transform(checked, F.length).alias("checked"),
-    )
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>").alias("spans"))
+    # A text split at the matches gives what lies between them.
+    between = F.split(text, rule.pattern, -1)
+    lengths = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
+    checked = F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.checked_group)), F.length)
+    more = F.transform(F.slice(between, 2, F.size(between)), rule.runs_on or (lambda _: F.lit(0)))
+    before = F.transform(F.slice(between, 1, F.size(between) - 1), F.length)
+    steps = F.arrays_zip(before.alias("before"), lengths.alias("length"), checked.alias("checked"), more.alias("more"))
 
-    def step(done: Column, match: Column) -> Column:
-        start = done["at"] + match["before"]
-        end = start + F.coalesce(match["length"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        counts = F.coalesce(match["checked"], F.lit(0)) >= rule.least
-        return F.struct(end.alias("at"), F.when(counts, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+    def step(at: Column, match: Column) -> tuple[Column, Column]:
+        start = at + match["before"]
+        end = start + match["length"]
+        span = F.struct(start.alias("start"), F.lit(order).alias("order"), (end + match["more"]).alias("end"), F.lit(rule.kind).alias("kind"))
+        return end, F.when(match["checked"] >= rule.least, F.array(span)).otherwise(F.array().cast(SPANS))
 
-    return F.aggregate(steps, first, step, lambda done: done["spans"])
+    return once(steps, lambda steps: in_turn(steps, F.lit(0), SPANS, step))
 
 
 def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES) -> DataFrame:
@@ -170,7 +223,7 @@ def find_secrets(documents: DataFrame, rules: tuple[SecretRule, ...] = ALL_RULES
     )
     indexed = tuple(rule for rule in rules if trigram_query(rule.pattern))
     joined = texts.join(candidate_rules(texts, indexed), "key", "left") if indexed else texts
-    none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
+    none = F.array().cast(SPANS)
     found = []
     for order, rule in enumerate(rules):
         worth = F.array_contains("candidates", rule.kind) if rule in indexed else F.col("text").rlike(rule.pattern)
@@ -192,17 +245,19 @@ def spans_digest(spans: Column) -> Column:
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """The same rows with ``mask`` in place of every secret in ``text``; overlapping spans are one."""
     found = find_secrets(documents)
-    first = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
-    def step(done: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"])
-        parts = F.when(span["start"] >= done["at"], F.concat(done["parts"], F.array(before, F.lit(mask)))).otherwise(done["parts"])
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), parts.alias("parts"))
+    def masked_text(letters: Column) -> Column:
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            before = F.array_join(F.slice(letters, at + 1, F.greatest(span["start"] - at, F.lit(0))), "")
+            parts = F.when(span["start"] >= at, F.array(before, F.lit(mask))).otherwise(F.array().cast("array<string>"))
+            return F.greatest(at, span["end"]), parts
 
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(F.col("text"), done["at"] + 1, F.length("text")))
+        end = F.array_max(F.transform("secrets", lambda span: span["end"]))
+        rest = F.array_join(F.slice(letters, end + 1, F.size(letters)), "")
+        return F.concat(F.array_join(in_turn(F.col("secrets"), F.lit(0), "array<string>", step), ""), rest)
 
-    masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", first, step, finish)).otherwise(F.col("text"))
+    # Characters are looked up by place, which in a string means reading it from the start.
+    masked = F.when(F.size("secrets") > 0, once(F.split("text", ""), masked_text)).otherwise(F.col("text"))
     return found.select(masked.alias("masked"), "row").select(
         *((F.col("masked") if name == "text" else F.col("row")[name]).alias(name) for name in documents.columns)
     )
