@@ -15,6 +15,7 @@ from staylens.sources import (
     new_folder,
     read_contacts,
     read_countries,
+    read_listings,
     read_searches,
     read_written,
     table_path,
@@ -41,21 +42,23 @@ def _raw_contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 # Preparation -------------------------------------------------------------------------------
 
+# The two enrichments start afresh unless they are given the name of a run, as the streams below.
 
-def searches_enrich(spark: SparkSession, folder: str) -> DataFrame:
+
+def searches_enrich(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Enrich raw searches and write the 17-column table exactly once; return it read back."""
     from staylens.streaming import enrich_searches_exactly_once
 
-    out = new_folder(spark, "searches_enriched")
+    out = run_folder(spark, "searches_enriched", run)
     enrich_searches_exactly_once(spark, table_path(folder, "searches"), out + "/table", out + "/progress")
     return read_written(spark, out + "/table")
 
 
-def contacts_enrich(spark: SparkSession, folder: str) -> DataFrame:
+def contacts_enrich(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Enrich raw contacts and write the 13-column table exactly once; return it read back."""
     from staylens.streaming import enrich_contacts_exactly_once
 
-    out = new_folder(spark, "contacts_enriched")
+    out = run_folder(spark, "contacts_enriched", run)
     enrich_contacts_exactly_once(spark, table_path(folder, "contacts"), out + "/table", out + "/progress")
     return read_written(spark, out + "/table")
 
@@ -351,3 +354,41 @@ def neighborhood_demand(spark: SparkSession, folder: str) -> DataFrame:
     from staylens.plans.neighborhoods import neighborhood_demand as by_name
 
     return by_name(_base(spark, folder))
+
+
+# Offers -------------------------------------------------------------------------------------
+
+
+def _valid_searches(spark: SparkSession, folder: str) -> DataFrame:
+    return _searches(spark, folder).where(prepare.is_valid_search())
+
+
+def neighborhood_alternatives(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.neighborhoods import neighborhood_alternatives as alternatives
+
+    return alternatives(_valid_searches(spark, folder))
+
+
+def guest_deals(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.deals import guest_deals as deals
+
+    return deals(_valid_searches(spark, folder), read_contacts(spark, folder), read_listings(spark, folder))
+
+
+# Loading and planning -----------------------------------------------------------------------
+
+
+def searches_intake(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Load new search files, good rows by day and the others with a reason; return the counts so far."""
+    from staylens.streaming import intake
+
+    out = run_folder(spark, "searches_intake", run)
+    intake.load_searches(spark, table_path(folder, "searches"), read_countries(spark, folder), out)
+    return intake.count_outcomes(*intake.read_loaded(spark, out))
+
+
+def search_forecast_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.forecast import search_forecast_by_country as forecast
+
+    last_day = read_searches(spark, folder).agg({"ds": "max"}).first()[0]
+    return forecast(_base(spark, folder), last_day)

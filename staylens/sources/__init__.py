@@ -10,12 +10,14 @@ from staylens.sources.tables import (
     COUNTRIES_SCHEMA,
     ENRICHED_CONTACT_COLUMNS,
     ENRICHED_SEARCH_COLUMNS,
+    LISTINGS_SCHEMA,
     SEARCHES_SCHEMA,
     SEARCH_DERIVED,
     add_columns,
     read_catalog_table,
     read_contacts,
     read_countries,
+    read_listings,
     read_searches,
     read_table,
     table_path,
@@ -28,6 +30,7 @@ __all__ = [
     "COUNTRIES_SCHEMA",
     "ENRICHED_CONTACT_COLUMNS",
     "ENRICHED_SEARCH_COLUMNS",
+    "LISTINGS_SCHEMA",
     "SEARCHES_SCHEMA",
     "SEARCH_DERIVED",
     "add_columns",
@@ -35,6 +38,7 @@ __all__ = [
     "read_catalog_table",
     "read_contacts",
     "read_countries",
+    "read_listings",
     "read_searches",
     "read_table",
     "read_written",

@@ -1,4 +1,4 @@
-"""Declared schemas of the three input tables and their readers."""
+"""Declared schemas of the input tables and their readers."""
 
 from __future__ import annotations
 
@@ -45,6 +45,15 @@ COUNTRIES_SCHEMA = T.StructType(
     [T.StructField("code", T.StringType()), T.StructField("name", T.StringType())]
 )
 
+LISTINGS_SCHEMA = T.StructType(
+    [
+        T.StructField("id_listing", T.StringType()),
+        T.StructField("id_host", T.StringType()),
+        T.StructField("neighborhood", T.StringType()),
+        T.StructField("nightly_price", T.DoubleType()),
+    ]
+)
+
 # Columns added to searches by enrichment: lead time, two stay spans and the stay bucket.
 SEARCH_DERIVED = ("estimated_time", "checkout_minus_ds", "checkout_minus_checkin", "months_to_rent")
 # Columns added to contacts by enrichment: reply delay and days from contact to check-in.
@@ -103,6 +112,11 @@ def read_countries(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "countries", COUNTRIES_SCHEMA)
 
 
+def read_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """The hosts' listings with their neighbourhood and nightly price."""
+    return read_table(spark, folder, "listings", LISTINGS_SCHEMA)
+
+
 def add_columns(df: DataFrame, columns: dict[str, T.DataType | str]) -> DataFrame:
     """Widen ``df`` with typed columns that are null in every existing row."""
     return df.withColumns({name: F.lit(None).cast(kind) for name, kind in columns.items()})

@@ -47,12 +47,12 @@ SPARK_TYPE_OF = {
 
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple], list[str]]:
-    """Run ``sql`` in DuckDB over the three tables of ``folder``.
+    """Run ``sql`` in DuckDB over the tables of ``folder``.
 
     Returns the column names, the rows, and the column types as Spark type names.
     """
     con = duckdb.connect()
-    for name in ("searches", "contacts", "countries"):
+    for name in ("searches", "contacts", "countries", "listings"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     rel = con.sql(sql)
     types = [SPARK_TYPE_OF.get(str(t), str(t)) for t in rel.types]
