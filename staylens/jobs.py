@@ -392,3 +392,39 @@ def search_forecast_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
     last_day = read_searches(spark, folder).agg({"ds": "max"}).first()[0]
     return forecast(_base(spark, folder), last_day)
+
+
+def offer_audience(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.audience import offer_audience as audience
+
+    return audience(read_searches(spark, folder), read_countries(spark, folder), read_contacts(spark, folder))
+
+
+def time_to_inquiry(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.audience import time_to_inquiry as waiting
+
+    searched = read_searches(spark, folder).agg({"ds": "max"}).first()[0]
+    sent = read_contacts(spark, folder).agg({"ts_contact_at": "max"}).first()[0]
+    last_day = max(day for day in (searched, sent and sent.date()) if day)
+    return waiting(_base(spark, folder), read_contacts(spark, folder), last_day)
+
+
+# Prices -------------------------------------------------------------------------------------
+
+
+def neighborhood_prices_by_stay(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.prices import neighborhood_prices_by_stay as prices
+
+    return prices(_valid_searches(spark, folder), read_contacts(spark, folder), read_listings(spark, folder))
+
+
+def unserved_budgets(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.prices import unserved_budgets as unserved
+
+    return unserved(_valid_searches(spark, folder), read_listings(spark, folder))
+
+
+def price_for_minimum_nights(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.prices import price_for_minimum_nights as prices
+
+    return prices(read_contacts(spark, folder), read_listings(spark, folder))
