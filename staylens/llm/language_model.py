@@ -187,6 +187,22 @@ def fit(encoded: DataFrame, shares: np.ndarray) -> Parameters:
     return model
 
 
+def least_count(counts: DataFrame, most: int) -> int:
+    """The count from which on there are at most ``most`` words, to a tenth or so.
+
+    Counts are put in steps first, so that only a few hundred numbers reach the driver.
+    """
+    step = F.floor(8 * F.log2("count"))
+    steps = counts.groupBy(step.alias("step")).agg(F.min("count").alias("least"), F.count("*").alias("n")).orderBy(F.desc("step")).collect()
+    least, so_far = (1 << 62), 0
+    for row in steps:
+        so_far += row["n"]
+        if so_far > most:
+            break
+        least = row["least"]
+    return least
+
+
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """Score every row's whole text; rows where ``held_out`` holds aren't learnt from.
 
@@ -202,8 +218,8 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     write_table(count_words(texts.filter("not held_out")), counts_path)
     counts = read_written(spark, counts_path)
     n_tokens, n_types = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    order = [F.desc("count"), "word"]
-    sent = counts.filter(F.octet_length("word").between(1, LONGEST_SENT)).orderBy(*order).limit(SENT_WORDS).collect()
+    short = counts.filter(F.octet_length("word").between(1, LONGEST_SENT))
+    sent = short.filter(F.col("count") >= least_count(short, SENT_WORDS)).orderBy(F.desc("count"), "word").collect()
     single = [row["word"] for row in sent[:SINGLE_WORDS]]
     ends = counts.filter(F.col("word") == END_TOKEN).first()
     own_class = counts.filter((F.col("word") != END_TOKEN) & ~F.col("word").isin(single)) if single else counts.filter(F.col("word") != END_TOKEN)

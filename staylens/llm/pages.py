@@ -41,9 +41,20 @@ ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "option": ({"option"}, {"select"}),
 }
+#: Names with one of these parts say what an element is not, as in ``comment-free``.
+DENIALS = frozenset("free no non not without".split())
 TEXT = "text"
 
 
+def name_words(names: str) -> set[str]:
+    """The words in class names, ids and roles; names that deny something stay whole."""
+    words: set[str] = set()
+    for name in names.lower().split():
+        parts = re.findall("[a-z]+", name)
+        words.update([name] if DENIALS.intersection(parts) else parts)
+    return words
+
+
 class PageTree(HTMLParser):
     """Reads a page, however broken, into nodes listed parents first."""
 
@@ -55,6 +66,7 @@ class PageTree(HTMLParser):
         self.texts: list[str] = [""]
         self.marks: list[bool | None] = [None]
         self._open: list[int] = [0]
+        self._open_tags: Counter[str] = Counter()
         self._unseen = 0
         self._parts: list[str] = []
         self._linked = 0
@@ -78,10 +90,15 @@ class PageTree(HTMLParser):
 
     def _close(self, depth: int) -> None:
         """Close the open elements from ``depth`` on."""
-        self._unseen -= sum(self.tags[node] in UNSEEN for node in self._open[depth:])
+        closed = [self.tags[node] for node in self._open[depth:]]
+        self._unseen -= sum(tag in UNSEEN for tag in closed)
+        self._open_tags.subtract(closed)
         del self._open[depth:]
 
     def _close_before(self, closed: set[str], limits: set[str]) -> None:
+        # Mostly none is open, and nested elements needn't be gone through.
+        if not any(self._open_tags[tag] for tag in closed):
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             tag = self.tags[self._open[depth]]
             if tag in closed:
@@ -112,9 +129,10 @@ class PageTree(HTMLParser):
         if tag in INLINE:
             evidence = []
         else:
-            names = re.findall("[a-z]+", " ".join(given.get(name) or "" for name in ("class", "id", "role")).lower())
-            evidence = [f"<{tag}>", f"<{parent}><{tag}>", *sorted(set(names))]
+            names = name_words(" ".join(given.get(name) or "" for name in ("class", "id", "role")))
+            evidence = [f"<{tag}>", f"<{parent}><{tag}>", *sorted(names)]
         self._open.append(self._add(tag, evidence, mark=True if "main" in given else False if "off" in given else None))
+        self._open_tags[tag] += 1
         self._unseen += tag in UNSEEN
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -125,6 +143,8 @@ class PageTree(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
+        if not self._open_tags[tag]:
+            return
         for depth in range(len(self._open) - 1, 0, -1):
             if self.tags[self._open[depth]] == tag:
                 self._close(depth)
@@ -211,7 +231,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` and its length ``n_chars`` of every row.
 
     Reads only ``page_id``, ``url`` and ``html``. A missing page, or one without an article, gives
-    an empty text; repeated rows each give theirs.
+    an empty text; repeated rows each give theirs, and an empty table gives an empty result.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
