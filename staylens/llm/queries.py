@@ -16,12 +16,9 @@ from staylens.llm import (
     quality,
     repeats,
     secrets,
-    token_totals,
     urls,
 )
-from staylens.llm.tokens import word_tokenizer_path
 from staylens.operators import over_all_groups
-from staylens.sources.storage import new_folder
 
 #: Regions of the web that are allowed or blocked whatever their addresses look like.
 URL_RULES = (
@@ -57,14 +54,6 @@ def judged_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, failed.alias("base_failed"), (~failed & F.col("kept")).alias("kept"), "p_good")
 
 
-def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, from one first batch of all documents."""
-    totals = token_totals.TokenTotals(spark, new_folder(spark, "token-totals"))
-    counted = token_totals.count_tokens(read_documents(spark, folder), word_tokenizer_path(), "word_bpe_49k")
-    totals.commit("first load", token_totals.insertions(counted))
-    return totals.totals()
-
-
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_text(spark.read.parquet(f"{folder}/pages.parquet"))
