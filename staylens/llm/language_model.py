@@ -187,20 +187,23 @@ def fit(encoded: DataFrame, shares: np.ndarray) -> Parameters:
     return model
 
 
-def least_count(counts: DataFrame, most: int) -> int:
-    """The count from which on there are at most ``most`` words, to a tenth or so.
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """Nearly ``most`` rows of ``counts``, or all if there are fewer: those with the greatest counts.
 
-    Counts are put in steps first, so that only a few hundred numbers reach the driver.
+    Counts are put in steps first, so that only a few hundred numbers reach the driver. Of the last
+    step, which fits only in part, a hash picks the words.
     """
     step = F.floor(8 * F.log2("count"))
-    steps = counts.groupBy(step.alias("step")).agg(F.min("count").alias("least"), F.count("*").alias("n")).orderBy(F.desc("step")).collect()
-    least, so_far = (1 << 62), 0
+    steps = counts.groupBy(step.alias("step")).agg(F.count("*").alias("n")).orderBy(F.desc("step")).collect()
+    so_far = 0
     for row in steps:
+        if so_far + row["n"] > most:
+            # A little less than there is room for, since hashes don't share out words exactly.
+            share = int(9_800 * (most - so_far) / row["n"])
+            picked = (step == row["step"]) & (F.pmod(F.xxhash64("word"), F.lit(10_000)) < share)
+            return counts.filter((step > row["step"]) | picked)
         so_far += row["n"]
-        if so_far > most:
-            break
-        least = row["least"]
-    return least
+    return counts
 
 
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -219,7 +222,7 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     counts = read_written(spark, counts_path)
     n_tokens, n_types = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     short = counts.filter(F.octet_length("word").between(1, LONGEST_SENT))
-    sent = short.filter(F.col("count") >= least_count(short, SENT_WORDS)).orderBy(F.desc("count"), "word").collect()
+    sent = frequent_words(short, SENT_WORDS).orderBy(F.desc("count"), "word").collect()
     single = [row["word"] for row in sent[:SINGLE_WORDS]]
     ends = counts.filter(F.col("word") == END_TOKEN).first()
     own_class = counts.filter((F.col("word") != END_TOKEN) & ~F.col("word").isin(single)) if single else counts.filter(F.col("word") != END_TOKEN)
