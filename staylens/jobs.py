@@ -8,6 +8,8 @@ and return the written table read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staylens.plans import conversion, demand, prepare, profiling, room_types, stays
@@ -293,6 +295,15 @@ def orders_per_country_stream(spark: SparkSession, folder: str, run: str | None
     return orders_so_far(spark, out + "/table")
 
 
+def searches_by_week_stream(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Publish the searches of each finished week as a stream until caught up; return all counts so far."""
+    from staylens.streaming import weeks
+
+    out = run_folder(spark, "weeks_stream", run)
+    weeks.run_weekly_counts(spark, table_path(folder, "searches"), read_countries(spark, folder), out + "/table", out + "/progress")
+    return weeks.weekly_counts(spark, out + "/table")
+
+
 # The whole analysis -------------------------------------------------------------------------
 
 
@@ -428,3 +439,37 @@ def price_for_minimum_nights(spark: SparkSession, folder: str) -> DataFrame:
     from staylens.plans.prices import price_for_minimum_nights as prices
 
     return prices(read_contacts(spark, folder), read_listings(spark, folder))
+
+
+# Trips and wishes ---------------------------------------------------------------------------
+
+
+def guest_trips(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.trips import guest_trips as trips
+
+    return trips(_valid_searches(spark, folder), read_contacts(spark, folder))
+
+
+def availability_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.trips import availability_calendar as calendar
+
+    return calendar(_valid_searches(spark, folder), read_contacts(spark, folder), read_listings(spark, folder))
+
+
+def wishes_kept(spark: SparkSession, folder: str) -> DataFrame:
+    from staylens.plans.wishes import wishes_kept as kept
+
+    return kept(_valid_searches(spark, folder), read_contacts(spark, folder), read_listings(spark, folder))
+
+
+def inquiry_chances(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe guests on three days, write that down for the fits to read, and return their chances."""
+    from staylens.plans import chances
+
+    searches = read_searches(spark, folder)
+    # Without any search there is nobody to judge, whatever the day.
+    last_day = searches.agg({"ds": "max"}).first()[0] or dt.date(1970, 1, 1)
+    days = [last_day - dt.timedelta(chances.DAYS * step) for step in range(3)]
+    out = new_folder(spark, "guest_activity")
+    write_table(chances.guest_activity(searches, read_contacts(spark, folder), days), out)
+    return chances.inquiry_chances(read_written(spark, out), last_day)

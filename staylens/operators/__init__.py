@@ -9,6 +9,7 @@ and nothing gathers an unbounded group into one task.
 from staylens.operators.lookup import join_lookup
 from staylens.operators.duplicates import duplicate_rows
 from staylens.operators.medians import weighted_median
+from staylens.operators.overlaps import number_overlaps
 from staylens.operators.ranking import dense_rank_within, fold_lower_ranks, top_ranks
 from staylens.operators.totals import over_all_groups
 from staylens.operators.pairs import count_later_pairs, count_pairs_by_lag
@@ -22,6 +23,7 @@ __all__ = [
     "fold_lower_ranks",
     "hot_keys",
     "join_lookup",
+    "number_overlaps",
     "over_all_groups",
     "salted_join",
     "top_ranks",

@@ -30,6 +30,8 @@ from staylens.plans import (
     replies,
     room_types,
     stays,
+    trips,
+    wishes,
 )
 from staylens.sources import read_contacts, read_countries, read_listings, read_written, table_path, write_table
 from staylens.streaming import enrich_contacts_exactly_once, enrich_searches_exactly_once, intake
@@ -104,6 +106,9 @@ REPORTS: dict[str, Report] = {
     "guest_deals": lambda s, c, ce, b, p, v, n, o: deals.guest_deals(_valid(s), c, o),
     "neighborhood_prices_by_stay": lambda s, c, ce, b, p, v, n, o: prices.neighborhood_prices_by_stay(_valid(s), c, o),
     "unserved_budgets": lambda s, c, ce, b, p, v, n, o: prices.unserved_budgets(_valid(s), o),
+    "guest_trips": lambda s, c, ce, b, p, v, n, o: trips.guest_trips(_valid(s), c),
+    "availability_calendar": lambda s, c, ce, b, p, v, n, o: trips.availability_calendar(_valid(s), c, o),
+    "wishes_kept": lambda s, c, ce, b, p, v, n, o: wishes.wishes_kept(_valid(s), c, o),
 }
 
 
