@@ -36,7 +36,7 @@ CLASS_OF = np.append(np.arange(FIRST_GROUP), np.repeat(np.arange(FIRST_GROUP, CL
 BAND = 16 * GROUP
 SENT_WORDS, LONGEST_SENT = 200_000, 64
 CONTEXT, WIDTH, NOISE, WORD_NOISE = 5, 16, 32, 4
-BATCH, PASSES, RATE, DAMPING = 4096, 1, 0.08, 0.17
+BATCH, PASSES, RATE, DAMPING = 1024, 1, 0.08, 0.17
 SCORED, DRAWN = 65_536, 4096
 #: Copies are averaged in pieces of so many numbers, so that no task ever holds many whole copies.
 PIECE, AVERAGED_IN = 4096, 16
