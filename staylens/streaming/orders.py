@@ -1,16 +1,13 @@
 """Order pairs per search country, kept current as searches and contacts both stream in.
 
 An order is a valid search with a known country and a contact by the same user sent on the
-search day or later, whichever arrives first and however late. Both streams are stacked and
-grouped by user with ``applyInPandasWithState``: a user's state holds its search counts per
-(day, country) and contact counts per day, never raw rows, so even a user with a large share of
-all rows keeps one entry per distinct day. When new rows of a user arrive, the new pairs are
-
-    new searches x (all contacts on or after their day)
-  + old searches x (new contacts on or after their day)
-
-computed with sorted day arrays. Each batch writes one row per country with its new pairs, tagged with
-the batch's number, so that one written twice counts once; the result is the sum per country.
+search day or later, whichever arrives first and however late. Both streams are stacked and users
+are dealt into a fixed number of groups, kept with ``applyInPandasWithState``: a group's state holds
+search counts per (user, day, country) and contact counts per (user, day), never raw rows, so even a
+user with a large share of all rows keeps few entries. When new rows of a group arrive, the new pairs
+are those of all its rows less those of its earlier ones, counted for all its users at once. Each
+batch writes one row per country with its new pairs, tagged with the batch's number, so that one
+written twice counts once; the result is the sum per country.
 """
 
 from __future__ import annotations
@@ -38,18 +35,17 @@ from staylens.streaming.enrich import FILES_PER_BATCH, file_stream
 # executors need only pandas and numpy, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# One string per event, so each user group reaches Python as two columns (user, event): PySpark
-# converts every column of every group separately, and that per-column cost, not the pair
-# arithmetic, dominates. A search is "<day>|<country>", a contact is "<day>"; days are numbered
+# An event is one string: a search is "<day>|<country>", a contact is "<day>"; days are numbered
 # from 1970-01-01.
 EVENT_SCHEMA = "id_user string, event string"
-STATE_SCHEMA = (
-    "search_days array<int>, search_countries array<string>, search_counts array<long>, "
-    "contact_days array<int>, contact_counts array<long>"
-)
+# The counted events of a group of users, as a compressed Arrow table.
+STATE_SCHEMA = "events binary"
 OUTPUT_SCHEMA = "country string, new_orders long"
 # Events a task folds at a time; bounds its memory only.
 FOLDED_EVENTS = 200_000
+# Groups that users are dealt into. Each costs PySpark about a millisecond a batch, whatever it holds, and a
+# batch rewrites the state of the groups it has users of. Saved state depends on it, so it never changes.
+USER_GROUPS = 16_384
 
 
 def order_events(searches_stream: DataFrame, contacts_stream: DataFrame, countries: DataFrame) -> DataFrame:
@@ -58,7 +54,7 @@ def order_events(searches_stream: DataFrame, contacts_stream: DataFrame, countri
     searches = base.select(
         "id_user",
         F.concat(F.datediff("ds", epoch_day()).cast("string"), F.lit("|"), F.col("country")).alias("event"),
-    ).where(F.col("event").isNotNull())
+    ).where(F.col("event").isNotNull() & F.col("id_user").isNotNull())
     contact_day = F.datediff(F.to_date("ts_contact_at"), epoch_day())
     contacts = contacts_stream.select(
         F.col("id_guest").alias("id_user"), contact_day.cast("string").alias("event")
@@ -88,120 +84,74 @@ def fold_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from folded(held)
 
 
-def _parse_events(events: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Days, counts, is-search flags and search countries (None for contacts) of folded events."""
-    parts = [e.split("|", 2) for e in events]
-    counts = np.fromiter((int(p[0]) for p in parts), dtype=np.int64, count=len(parts))
-    days = np.fromiter((int(p[1]) for p in parts), dtype=np.int64, count=len(parts))
-    is_search = np.fromiter((len(p) == 3 for p in parts), dtype=bool, count=len(parts))
-    countries = np.array([p[2] if len(p) == 3 else None for p in parts], dtype=object)
-    return days, counts, is_search, countries
+def _parse_events(events: pd.DataFrame) -> pa.Table:
+    """Folded events as user, day, country and count; the country is "|<name>", or empty for contacts."""
+    parts = pc.extract_regex(pa.array(events["event"], pa.string()), r"(?s)^(?P<count>\d+)\|(?P<day>-?\d+)(?P<country>\|.*)?$")
+    count, day, country = (pc.struct_field(parts, name) for name in ("count", "day", "country"))
+    users = pa.array(events["id_user"], pa.string())
+    return pa.table({"id_user": users, "day": day.cast(pa.int64()), "country": country, "count": count.cast(pa.int64())})
 
 
-def _later_counts(days: np.ndarray, counts: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each day in ``at``: the total of ``counts`` whose day is on or after it."""
-    if len(days) == 0 or len(at) == 0:
-        return np.zeros(len(at), dtype=np.int64)
-    order = np.argsort(days, kind="stable")
-    suffix = np.concatenate([np.cumsum(counts[order][::-1])[::-1], [0]])
-    return suffix[np.searchsorted(days[order], at, side="left")]
+def _sum_equal(events: list[pa.Table]) -> pa.Table:
+    """Counted events with equal ones added up."""
+    keys = ["id_user", "day", "country"]
+    summed = pa.concat_tables(events).group_by(keys).aggregate([("count", "sum")])
+    return summed.select([*keys, "count_sum"]).rename_columns([*keys, "count"])
 
 
-def _sum_by_day(days: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct days and the summed counts of each."""
-    if len(days) == 0:
-        return days.astype(np.int64), counts.astype(np.int64)
-    distinct, index = np.unique(days, return_inverse=True)
-    return distinct, np.bincount(index, weights=counts).astype(np.int64)
+def _orders(events: pa.Table) -> pa.Table:
+    """The order pairs of each search entry, with its country."""
+    users = events["id_user"].combine_chunks().dictionary_encode().indices.to_numpy()
+    is_search = pc.not_equal(events["country"], "").to_numpy()
+    counts = events["count"].to_numpy()
+    # Each user's days, latest first, and on each day contacts before searches.
+    order = np.lexsort((is_search, -events["day"].to_numpy(), users))
+    users, is_search, counts = users[order], is_search[order], counts[order]
+    contacts = np.where(is_search, 0, counts)
+    so_far = np.cumsum(contacts)
+    first = np.searchsorted(users, users)
+    later = so_far - (so_far - contacts)[first]
+    return pa.table({"country": events["country"].take(pa.array(order[is_search])), "new_orders": (counts * later)[is_search]})
 
 
-def _sum_by_day_country(
-    days: np.ndarray, countries: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (day, country) pairs and the summed counts of each."""
-    if len(days) == 0:
-        return days.astype(np.int64), countries.astype(object), counts.astype(np.int64)
-    names, code = np.unique(countries.astype(str), return_inverse=True)
-    distinct, index = np.unique(days * len(names) + code, return_inverse=True)
-    summed = np.bincount(index, weights=counts).astype(np.int64)
-    return distinct // len(names), names[distinct % len(names)].astype(object), summed
+def _pack(events: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, events.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(events)
+    return sink.getvalue().to_pybytes()
 
 
 def _new_pairs(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """New order pairs of one user, given its new rows and its saved per-day counts.
+    """New order pairs of a group of users, given its new rows and its saved counts.
 
-    Spark hands a large group over in chunks; each chunk is folded into per-day counts at once,
-    so memory stays bounded by the user's distinct days and countries, not its rows.
+    Spark hands a large group over in chunks; they are added up as they come, so memory stays
+    bounded by the group's distinct users, days and countries, not its rows.
     """
-    new_s_days = np.zeros(0, dtype=np.int64)
-    new_s_countries = np.zeros(0, dtype=object)
-    new_s_counts = np.zeros(0, dtype=np.int64)
-    new_c_days = np.zeros(0, dtype=np.int64)
-    new_c_counts = np.zeros(0, dtype=np.int64)
-    for pdf in batches:
-        days, counts, is_search, countries = _parse_events(pdf["event"].tolist())
-        countries = countries[is_search]
-        new_s_days, new_s_countries, new_s_counts = _sum_by_day_country(
-            np.concatenate([new_s_days, days[is_search]]),
-            np.concatenate([new_s_countries, countries]),
-            np.concatenate([new_s_counts, counts[is_search]]),
-        )
-        contact_days = days[~is_search]
-        new_c_days, new_c_counts = _sum_by_day(
-            np.concatenate([new_c_days, contact_days]),
-            np.concatenate([new_c_counts, counts[~is_search]]),
-        )
-
-    if state.exists:
-        old = state.get
-        old_s_days = np.asarray(old[0], dtype=np.int64)
-        old_s_countries = np.asarray(old[1], dtype=object)
-        old_s_counts = np.asarray(old[2], dtype=np.int64)
-        old_c_days = np.asarray(old[3], dtype=np.int64)
-        old_c_counts = np.asarray(old[4], dtype=np.int64)
-    else:
-        old_s_days = old_c_days = old_s_counts = old_c_counts = np.zeros(0, dtype=np.int64)
-        old_s_countries = np.zeros(0, dtype=object)
-
-    all_c_days, all_c_counts = _sum_by_day(
-        np.concatenate([old_c_days, new_c_days]), np.concatenate([old_c_counts, new_c_counts])
-    )
-    # New searches pair with every contact so far; old searches only with the new contacts.
-    contributions = np.concatenate(
-        [
-            new_s_counts * _later_counts(all_c_days, all_c_counts, new_s_days),
-            old_s_counts * _later_counts(new_c_days, new_c_counts, old_s_days),
-        ]
-    )
-    countries = np.concatenate([new_s_countries, old_s_countries])
-
-    all_s_days, all_s_countries, all_s_counts = _sum_by_day_country(
-        np.concatenate([old_s_days, new_s_days]),
-        np.concatenate([old_s_countries, new_s_countries]),
-        np.concatenate([old_s_counts, new_s_counts]),
-    )
-    state.update(
-        (
-            all_s_days.tolist(),
-            [str(c) for c in all_s_countries],
-            all_s_counts.tolist(),
-            all_c_days.tolist(),
-            all_c_counts.tolist(),
-        )
-    )
+    saved = [pa.ipc.open_stream(bytes(state.get[0])).read_all()] if state.exists else []
+    held, size = list(saved), 0
+    for batch in batches:
+        held.append(_parse_events(batch))
+        size += len(batch)
+        if size >= FOLDED_EVENTS:
+            held, size = [_sum_equal(held)], 0
+    events = _sum_equal(held)
+    state.update((_pack(events),))
 
-    if len(contributions) and contributions.any():
-        names, index = np.unique(countries.astype(str), return_inverse=True)
-        sums = np.bincount(index, weights=contributions).astype(np.int64)
-        keep = sums > 0
-        yield pd.DataFrame({"country": names[keep], "new_orders": sums[keep]})
+    orders = [_orders(events)]
+    for earlier in map(_orders, saved):
+        orders.append(earlier.set_column(1, "new_orders", pc.negate(earlier["new_orders"])))
+    found = pa.concat_tables(orders).group_by("country").aggregate([("new_orders", "sum")])
+    found = found.filter(pc.greater(found["new_orders_sum"], 0))
+    if len(found):
+        yield pd.DataFrame({"country": [name[1:] for name in found["country"].to_pylist()], "new_orders": found["new_orders_sum"].to_numpy()})
 
 
 def new_orders_stream(events: DataFrame) -> DataFrame:
     """Streaming (country, new_orders): pairs completed by each micro-batch's new rows."""
-    return events.mapInArrow(fold_events, EVENT_SCHEMA).groupBy("id_user").applyInPandasWithState(
+    group = F.pmod(F.xxhash64("id_user"), F.lit(USER_GROUPS)).alias("user_group")
+    return events.mapInArrow(fold_events, EVENT_SCHEMA).select("*", group).groupBy("user_group").applyInPandasWithState(
         _new_pairs, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

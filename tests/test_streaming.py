@@ -184,6 +184,19 @@ def test_per_user_state_matches_brute_force_over_many_batches():
         assert streamed == expected
 
 
+def test_users_of_a_group_are_counted_together_but_never_pair():
+    import pandas as pd
+
+    from staylens.streaming.orders import _new_pairs
+
+    state, found = _HeldState(), []
+    # Made-up events: the second batch brings a contact of the first user and a search of the second.
+    for batch in ([("u", "2|5|A"), ("v", "3|7")], [("u", "1|5"), ("v", "1|7|B"), ("w", "4|1|A")]):
+        events = pd.DataFrame(batch, columns=["id_user", "event"])
+        found.append({row.country: row.new_orders for out in _new_pairs((0,), iter([events]), state) for row in out.itertuples()})
+    assert found == [{}, {"A": 2, "B": 3}]
+
+
 def test_country_counts_stopped_mid_run_then_restarted(spark, arriving):
     import time
 
