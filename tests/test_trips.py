@@ -83,6 +83,16 @@ def test_one_search_that_is_met_keeps_the_wish(spark):
     }
 
 
+def test_wishes_are_taken_apart_where_searches_meet_inquiries(spark):
+    listings = spark.createDataFrame([("x", "h", "Docks", 50.0)], LISTINGS)
+    report = wishes_kept(search(spark, ("a", 1, 10, 12, {})), inquire(spark, ("a", "x", 2, 10, 12, True, 2)), listings)
+    steps = [line.split("+- ")[-1] for line in report._jdf.queryExecution().optimizedPlan().toString().splitlines()]
+    # Steps are listed last first: rows are dealt out whole, before they become one row per wish.
+    taken_apart = [i for i, step in enumerate(steps) if step.startswith("Generate")]
+    dealt_out = [i for i, step in enumerate(steps) if step.startswith("RepartitionByExpression")]
+    assert len(taken_apart) == len(dealt_out) == 1 and taken_apart < dealt_out
+
+
 def test_activity_matches_single_rows(spark, data_root):
     folder = f"{data_root}/odd"
     searches, contacts = read_searches(spark, folder), read_contacts(spark, folder)
