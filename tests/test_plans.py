@@ -34,3 +34,9 @@ def test_pair_counts_window_runs_on_aggregated_rows(spark, data_root):
     plan = plan_text(jobs.search_contact_pairs(spark, f"{data_root}/sf0.001"))
     assert "Window" in plan
     assert "SortMergeJoin" not in plan
+
+
+def test_sorted_listing_sends_stored_columns_only(spark, data_root):
+    report = jobs.searches_by_date(spark, f"{data_root}/sf0.001")
+    above, below = report._jdf.queryExecution().optimizedPlan().toString().split("Sort [", 1)
+    assert "estimated_time" in above and "estimated_time" not in below
