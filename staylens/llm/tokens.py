@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain
 
 import numpy as np
 
@@ -38,7 +38,11 @@ class WordIds:
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_str(tokenizer_json).encode
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._encode, self._encode_fast = tokenizer.encode, tokenizer.encode_batch_fast
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._ends_word[[at for token, at in vocabulary.items() if token.endswith("</w>")]] = True
         self._words: dict[bytes, bytes] = {}
         self._marks: dict[str, bytes] = {"": b""}
 
@@ -49,10 +53,9 @@ class WordIds:
         """Keep the ids of words made of letters only, each one piece to the tokenizer."""
         if not cores:
             return
-        encoded = self._encode(" ".join(cores), add_special_tokens=False)
-        piece = np.array(encoded.word_ids)
-        ends = np.append(np.flatnonzero(np.diff(piece)) + 1, len(piece)) * 4
-        ids = np.array(encoded.ids, "<u4").tobytes()
+        # The fast way leaves out which word a token belongs to, but tokens that end a word are marked as such.
+        found = np.array(self._encode_fast([" ".join(cores)], add_special_tokens=False)[0].ids, "<u4")
+        ends, ids = (np.flatnonzero(self._ends_word[found]) + 1) * 4, found.tobytes()
         if len(ends) != len(cores):
             # A letter that the tokenizer drops or takes for a mark: word by word is always right.
             self._words.update((core.encode(), self._ids(core)) for core in cores)
@@ -66,6 +69,14 @@ class WordIds:
         """Keep the ids of new words; letters and the marks after them are looked up apart."""
         known, letters, tailed = self._words, set(), []
         for word in words:
+            if word.isalpha():
+                # Letters from A to Z only, the most common case.
+                key = word.lower()
+                if key not in known:
+                    letters.add(key.decode())
+                if key != word:
+                    tailed.append((word, key, ""))
+                continue
             text = word.decode()
             core = text.rstrip(MARKS)
             if core.isalpha() and core.lower().isalpha():
@@ -101,7 +112,7 @@ class WordIds:
     def _chunk_ids(self, chunk: list[list[bytes]]) -> Iterator[bytes]:
         if len(self._words) >= CACHED_WORDS:
             self._words.clear()
-        self._learn(set(filterfalse(self._words.__contains__, chain.from_iterable(chunk))))
+        self._learn(set(chain.from_iterable(chunk)).difference(self._words))
         for words in chunk:
             yield b"".join(map(self._words.__getitem__, words))
 
