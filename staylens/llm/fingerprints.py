@@ -46,12 +46,23 @@ def _table(values: list[float]) -> Column:
 
 
 def bags_of_words(texts: DataFrame, keys: list[str], versions: list[str]) -> DataFrame:
-    """How often each word, by its hash ``term``, occurs in each of the text columns ``versions``."""
-    labelled = F.array(*(F.struct(F.lit(at).alias("version"), F.col(name).alias("text")) for at, name in enumerate(versions)))
-    each = texts.select(*keys, F.explode(labelled).alias("of")).select(*keys, "of.version", F.split("of.text", SPACE).alias("words"))
-    words = each.select(*keys, "version", F.explode("words").alias("word")).filter("word != ''")
-    counts = [F.count(F.when(F.col("version") == at, 1)).alias(name) for at, name in enumerate(versions)]
-    return words.groupBy(*keys, F.xxhash64("word").alias("term")).agg(*counts)
+    """How often each word, by its hash ``term``, occurs in each of the text columns ``versions``.
+
+    Each row of ``texts`` has ``keys`` of its own. Its words are counted within the row, so a task holds
+    the words of one text at a time; grouping them would hold those of all its texts at once.
+    """
+    words = {name: F.array_remove(F.split(F.coalesce(name, F.lit("")), SPACE), "") for name in versions}
+    hashed = texts.select(*keys, *(F.transform(found, lambda word: F.xxhash64(word)).alias(name) for name, found in words.items()))
+    # Sorted together with every term once, a version's words form one run for each term, in the order of the terms.
+    termed = hashed.withColumn("terms", F.sort_array(F.array_distinct(F.concat(*versions))))
+    runs = termed.withColumns({name: F.sort_array(F.concat("terms", name)) for name in versions})
+    ends = runs.withColumns({
+        name: F.array_compact(F.transform(name, lambda term, at: F.when(~term.eqNullSafe(F.get(name, at + 1)), at))) for name in versions
+    })
+    counts = ends.withColumns({
+        name: F.transform(name, lambda end, at: end - F.coalesce(F.get(name, at - 1), F.lit(-1)) - 1) for name in versions
+    })
+    return counts.select(*keys, F.inline(F.arrays_zip("terms", *versions)).alias("term", *versions))
 
 
 def fingerprints(texts: DataFrame, keys: list[str], versions: list[str], samples: int = SAMPLES) -> DataFrame:
