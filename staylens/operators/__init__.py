@@ -13,7 +13,7 @@ from staylens.operators.overlaps import number_overlaps
 from staylens.operators.ranking import dense_rank_within, fold_lower_ranks, top_ranks
 from staylens.operators.totals import over_all_groups
 from staylens.operators.pairs import count_later_pairs, count_pairs_by_lag
-from staylens.operators.skew import hot_keys, salted_join
+from staylens.operators.skew import hot_keys, in_crowded_group, salted_join
 
 __all__ = [
     "count_later_pairs",
@@ -22,6 +22,7 @@ __all__ = [
     "duplicate_rows",
     "fold_lower_ranks",
     "hot_keys",
+    "in_crowded_group",
     "join_lookup",
     "number_overlaps",
     "over_all_groups",

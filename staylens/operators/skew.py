Send the stays of guest_trips once instead of twice

Symptom: guest_trips shuffled about twice what it read: 212 MB written and 212 MB read for 0.10 GB of tables.
Evidence: Stays were sent by guest and check-in to be counted (107 MB), then sent again by guest to be put in order (105 MB). The counting only pays for guests with very many stays.
Fix: Stays go straight to their guest's task. Only guests in crowded groups, found by counting 4,096 groups of guests beforehand, are still counted by check-in first, so no guest fills a task.
Effect: at 1 GB of input CPU 326 -> 288 s, shuffle 2.22 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 2.04 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 671 MB; at 6 GB of input CPU 1088 -> 882 s, shuffle 13.44 -> 5.96 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 12.25 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 671 MB; with hot keys, at 1 GB of input CPU 285 -> 293 s, shuffle 1.95 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.83 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 503 -> 705 MB.

@@ -1,4 +1,4 @@
-"""Equi-joins that split hot keys of either side across tasks."""
+"""Find keys that hold many rows, and equi-joins that split those of either side across tasks."""
 
 from __future__ import annotations
 
@@ -11,6 +11,24 @@ from pyspark.sql import functions as F
 HOT_SHARE = 1.0 / 2000
 # Fewest rows a key must hold before splitting it is worth a copy of its other side.
 MIN_HOT_ROWS = 10_000
+# Keys are dealt into so many groups by their hash, to find crowded ones without a count per key.
+KEY_GROUPS = 4096
+# A group is crowded when it holds more than this many times the rows of an average one.
+CROWDED = 4
+
+
+def in_crowded_group(df: DataFrame, key: str, min_rows: int = MIN_HOT_ROWS) -> Column:
+    """Whether ``key`` is in a group of keys that holds far more of ``df``'s rows than the others.
+
+    Every key with a large share of the rows is, along with the few keys that share its group; all
+    rows of a key get the same answer, null keys included. The groups are counted at once, in one pass over
+    ``df`` that shuffles only their counts. Fewer than ``KEY_GROUPS / CROWDED`` groups can be crowded, and none with
+    up to ``min_rows`` rows is.
+    """
+    group = F.pmod(F.xxhash64(key), F.lit(KEY_GROUPS))
+    rows = dict(df.groupBy(group).agg(F.count(F.lit(1))).collect())
+    most = max(min_rows, CROWDED * sum(rows.values()) / KEY_GROUPS)
+    return group.isin([at for at, held in rows.items() if held > most])
 
 
 def hot_keys(

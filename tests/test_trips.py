@@ -58,6 +58,21 @@ def test_stays_that_share_a_night_are_one_trip(spark):
     }
 
 
+def test_trips_of_busy_guests_are_as_all_others(spark):
+    stays = [("busy", 1 + n % 3, 5 + 2 * (n % 9), 6 + 2 * (n % 9) + n % 2, {}) for n in range(40)] + [(None, 1, 10, 12, {}), (None, 2, 11, 13, {})]
+    searches = search(spark, *stays, *[(f"g{n}", 1, 10, 12, {}) for n in range(9)] * 2)
+    contacts = inquire(spark, ("busy", "x", 4, 5, 7, True, 1), ("g1", "x", 4, 11, 15, False, 1), ("g1", "y", 5, 20, 21, True, 1))
+    alone, apart, together = (Counter(map(tuple, guest_trips(searches, contacts, n).collect())) for n in (10_000, 20, 0))
+    assert alone == apart == together and max(alone.values()) == 1
+    assert (None, on(10), on(13), 2, 0, 0, on(1), None) in alone and ("g1", on(10), on(15), 2, 1, 0, on(1), on(4)) in alone
+
+
+def test_trips_send_stays_once(spark):
+    searches, contacts = search(spark, ("a", 1, 10, 12, {}), ("b", 1, 10, 12, {})), inquire(spark, ("a", "x", 4, 11, 15, True, 1))
+    plan = guest_trips(searches, contacts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_listings_booked_twice_count_once(spark):
     searches = search(spark, ("a", 1, 10, 12, {}), ("b", 1, 11, 12, {}))
     contacts = inquire(spark, *[("a", "x", 1, 11, 14, True, 1), ("b", "x", 1, 12, 13, True, 1)] * 2, ("b", "gone", 1, 13, 14, True, 1), ("b", "y", 1, 1, 9, False, 1))
